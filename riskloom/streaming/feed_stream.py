@@ -53,7 +53,9 @@ class FeedRecordLoader:
             .parquet(self.attempts_path)
             .where(F.col("bucket").isin(touched))
         )
-        records = feed_page_records(attempts.select(*FEED_PAGES_TABLE.fieldNames())).withColumn(
+        # An attempt landed twice (a re-delivered file) counts once.
+        unique = attempts.select(*FEED_PAGES_TABLE.fieldNames()).dropDuplicates(["fetch_id"])
+        records = feed_page_records(unique).withColumn(
             "bucket", pull_bucket(self.buckets)
         )
         # A touched bucket's records only grow, so replacing the buckets
