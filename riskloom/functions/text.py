@@ -47,26 +47,36 @@ def clean_company_name(c) -> Column:
     return F.when(stripped != "", stripped)
 
 
+def folded_company_name(clean_name) -> Column:
+    """Lower case, at most one trailing legal suffix removed, runs of
+    anything outside a-z0-9 folded to one space, trimmed."""
+    no_suffix = F.regexp_replace(F.lower(_col(clean_name)), LEGAL_SUFFIX_PATTERN, "")
+    return F.trim(F.regexp_replace(no_suffix, r"[^a-z0-9]+", " "))
+
+
 def company_match_key(clean_name) -> Column:
     """Key that groups spellings of one company.
 
-    Lower case, at most one trailing legal suffix removed, runs of anything
-    outside a-z0-9 folded to one space. A name that folds to nothing keeps
-    its lower-cased text as key, so such names never merge with each other.
+    The folded name (see ``folded_company_name``); a name that folds to
+    nothing keeps its lower-cased text as key, so such names never merge
+    with each other.
     """
-    lowered = F.lower(_col(clean_name))
-    no_suffix = F.regexp_replace(lowered, LEGAL_SUFFIX_PATTERN, "")
-    folded = F.trim(F.regexp_replace(no_suffix, r"[^a-z0-9]+", " "))
-    return F.when(folded != "", folded).otherwise(lowered)
+    folded = folded_company_name(clean_name)
+    return F.when(folded != "", folded).otherwise(F.lower(_col(clean_name)))
 
 
 def category_lookup_key(c) -> Column:
     return squish(F.translate(F.lower(_col(c)), "-_", "  "))
 
 
+def category_from_key(lookup_key, aliases: dict | None = None) -> Column:
+    """Canonical category of an already computed lookup key, else null."""
+    return F.try_element_at(_map_literal(aliases or CATEGORY_ALIASES), _col(lookup_key))
+
+
 def standardize_category(c, aliases: dict | None = None) -> Column:
     """One of the canonical categories, or null for unknown spellings."""
-    return F.try_element_at(_map_literal(aliases or CATEGORY_ALIASES), category_lookup_key(c))
+    return category_from_key(category_lookup_key(c), aliases)
 
 
 def title_case(c) -> Column:
@@ -83,18 +93,29 @@ def _is_null_token(s: Column) -> Column:
     return (s == "") | F.lower(s).isin(*NULL_TOKENS)
 
 
-def standardize_country(c, aliases: dict | None = None) -> Column:
-    """Null tokens to null, known aliases to one name, else title case."""
-    s = squish(c)
+def country_from_squished(s, aliases: dict | None = None) -> Column:
+    """Country of already squished text: null tokens to null, aliases to a
+    name, else title case."""
+    s = _col(s)
     key = F.translate(F.lower(s), ". ", "")
     named = F.coalesce(F.try_element_at(_map_literal(aliases or COUNTRY_ALIASES), key), title_case(s))
     return F.when(~_is_null_token(s), named)
 
 
+def standardize_country(c, aliases: dict | None = None) -> Column:
+    """Null tokens to null, known aliases to one name, else title case."""
+    return country_from_squished(squish(c), aliases)
+
+
+def null_unless_text(s) -> Column:
+    """Already squished text, or null when blank or a null token."""
+    s = _col(s)
+    return F.when(~_is_null_token(s), s)
+
+
 def clean_optional_text(c) -> Column:
     """Squished text, or null when blank or a null token; case is kept."""
-    s = squish(c)
-    return F.when(~_is_null_token(s), s)
+    return null_unless_text(squish(c))
 
 
 def folded_description(clean_description) -> Column:

@@ -20,27 +20,43 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def integer_text_value(stripped) -> Column:
+    """Integer value of text that is an optional sign and ASCII digits."""
+    s = _col(stripped)
+    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
+
+
+def decimal_text_value(stripped) -> Column:
+    """Value of text that is a plain ASCII decimal number (no NaN, inf or
+    type suffixes)."""
+    s = _col(stripped)
+    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+
+
 def coerce_severity(c, low: int = 1, high: int = 5) -> Column:
     """Whole number in [low, high] written with ASCII digits, else null."""
-    s = strip_whitespace(c)
-    value = F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
+    value = integer_text_value(strip_whitespace(c))
     return F.when(value.between(low, high), value)
 
 
 def coerce_confidence(c) -> Column:
     """Plain decimal number in [0, 1], else null; -0 becomes 0."""
-    s = strip_whitespace(c)
-    value = F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+    value = decimal_text_value(strip_whitespace(c))
     return F.when(value.between(0.0, 1.0), value + F.lit(0.0))
 
 
 def parse_published_at(c, forms=TIMESTAMP_FORMS) -> Column:
-    """UTC instant from the first accepted form matching the whole text.
+    """UTC instant from the first accepted form matching the whole text."""
+    return published_from_squished(squish(c), forms)
+
+
+def published_from_squished(s, forms=TIMESTAMP_FORMS) -> Column:
+    """Parse already squished published_at text.
 
     The text is read with an explicit +0000 offset, so the result never
     depends on the session time zone.
     """
-    s = squish(c)
+    s = _col(s)
     with_zone = F.concat(s, F.lit(" +0000"))
     return F.coalesce(
         *[

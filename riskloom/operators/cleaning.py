@@ -11,54 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import (
-    clean_company_name,
-    clean_optional_text,
-    company_match_key,
-    incident_key,
-    standardize_category,
-    standardize_country,
+    category_from_key,
+    category_lookup_key,
+    country_from_squished,
+    folded_company_name,
+    folded_description,
+    null_unless_text,
+    squish,
+    strip_whitespace,
 )
-from riskloom.functions.typed import coerce_confidence, coerce_severity, parse_published_at
-from riskloom.schemas import RECORD_FIELDS, RECORD_ID, REJECTED_COLUMNS, VALIDATED_COLUMNS
+from riskloom.functions.typed import decimal_text_value, integer_text_value, published_from_squished
+from riskloom.schemas import RECORD_ID, REJECTED_COLUMNS, VALIDATED_COLUMNS
 from riskloom.settings import REJECT_REASONS
 
 _ID = list(RECORD_ID)
 
 
+# Per-field views of the checked projection; column pruning keeps only the
+# steps each view needs.
+
+
 def clean_company_names(raw: DataFrame) -> DataFrame:
-    return raw.select(*_ID, "company_name", clean_company_name("company_name").alias("company_clean"))
+    return checked_records(raw).select(*_ID, "company_name", F.col("c_company_name").alias("company_clean"))
 
 
 def company_match_keys(raw: DataFrame) -> DataFrame:
-    named = clean_company_names(raw).where(F.col("company_clean").isNotNull())
-    return named.select(*_ID, "company_clean", company_match_key("company_clean").alias("company_key"))
+    named = checked_records(raw).where(F.col("c_company_name").isNotNull())
+    return named.select(*_ID, F.col("c_company_name").alias("company_clean"), F.col("c_company_key").alias("company_key"))
 
 
 def standardize_categories(raw: DataFrame) -> DataFrame:
-    return raw.select(*_ID, F.col("category").alias("category_raw"), standardize_category("category").alias("category"))
+    return checked_records(raw).select(*_ID, F.col("category").alias("category_raw"), F.col("c_category").alias("category"))
 
 
 def standardize_countries(raw: DataFrame) -> DataFrame:
-    return raw.select(*_ID, F.col("country").alias("country_raw"), standardize_country("country").alias("country"))
+    return checked_records(raw).select(*_ID, F.col("country").alias("country_raw"), F.col("c_country").alias("country"))
 
 
 def clean_optional_texts(raw: DataFrame) -> DataFrame:
-    return raw.select(*_ID, *[clean_optional_text(c).alias(c) for c in ("event_id", "source", "description")])
+    return checked_records(raw).select(*_ID, *[F.col(f"c_{c}").alias(c) for c in ("event_id", "source", "description")])
 
 
 def coerce_severities(raw: DataFrame) -> DataFrame:
-    return raw.select(*_ID, F.col("severity").alias("severity_raw"), coerce_severity("severity").alias("severity"))
+    return checked_records(raw).select(*_ID, F.col("severity").alias("severity_raw"), F.col("c_severity").alias("severity"))
 
 
 def coerce_confidences(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        *_ID, F.col("confidence").alias("confidence_raw"), coerce_confidence("confidence").alias("confidence")
+    return checked_records(raw).select(
+        *_ID, F.col("confidence").alias("confidence_raw"), F.col("c_confidence").alias("confidence")
     )
 
 
 def parse_published_ats(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        *_ID, F.col("published_at").alias("published_raw"), parse_published_at("published_at").alias("published_at")
+    return checked_records(raw).select(
+        *_ID, F.col("published_at").alias("published_raw"), F.col("c_published_at").alias("published_at")
     )
 
 
@@ -70,26 +76,56 @@ def incident_keys(raw: DataFrame) -> DataFrame:
 
 def checked_records(raw: DataFrame) -> DataFrame:
     """Raw records with every cleaned field (``c_`` prefix), the incident
-    key and the first failing check as reject_code/reason."""
-    company = clean_company_name("company_name")
-    category = standardize_category("category")
-    severity = coerce_severity("severity")
-    confidence = coerce_confidence("confidence")
-    published = parse_published_at("published_at")
-    description = clean_optional_text("description")
-    with_clean = raw.select(
+    key and the first failing check as reject_code/reason.
+
+    The work is split into successive projections so that each squished or
+    regex-rewritten value is computed once and then referenced: a
+    conditional such as "x unless x is empty" would otherwise evaluate x in
+    both the test and the result. Catalyst keeps the steps apart because
+    merging them would repeat those expensive expressions.
+    """
+    base = raw.select(
+        "*",
+        F.regexp_replace(squish("company_name"), r"^[ ,]+|[ ,]+$", "").alias("_company"),
+        category_lookup_key("category").alias("_category"),
+        strip_whitespace("severity").alias("_severity"),
+        strip_whitespace("confidence").alias("_confidence"),
+        squish("published_at").alias("_published"),
+        squish("event_id").alias("_event_id"),
+        squish("source").alias("_source"),
+        squish("description").alias("_description"),
+        squish("country").alias("_country"),
+    )
+    typed_ = base.select(
+        *raw.columns,
+        F.when(F.col("_company") != "", F.col("_company")).alias("c_company_name"),
+        category_from_key("_category").alias("c_category"),
+        integer_text_value("_severity").alias("_severity_value"),
+        decimal_text_value("_confidence").alias("_confidence_value"),
+        published_from_squished("_published").alias("c_published_at"),
+        *[null_unless_text(f"_{c}").alias(f"c_{c}") for c in ("event_id", "source", "description")],
+        country_from_squished("_country").alias("c_country"),
+    )
+    folded = typed_.select(
         *raw.columns,
-        company.alias("c_company_name"),
-        category.alias("c_category"),
-        severity.alias("c_severity"),
-        confidence.alias("c_confidence"),
-        published.alias("c_published_at"),
-        clean_optional_text("event_id").alias("c_event_id"),
-        clean_optional_text("source").alias("c_source"),
-        description.alias("c_description"),
-        standardize_country("country").alias("c_country"),
+        "c_company_name",
+        "c_category",
+        F.when(F.col("_severity_value").between(1, 5), F.col("_severity_value")).alias("c_severity"),
+        F.when(F.col("_confidence_value").between(0.0, 1.0), F.col("_confidence_value") + F.lit(0.0)).alias("c_confidence"),
+        "c_published_at",
+        "c_event_id",
+        "c_source",
+        "c_description",
+        "c_country",
+        folded_company_name("c_company_name").alias("_folded_company"),
+        folded_description("c_description").alias("_folded_description"),
+    )
+    keyed = folded.select(
+        "*",
+        F.when(F.col("_folded_company") != "", F.col("_folded_company"))
+        .otherwise(F.lower("c_company_name"))
+        .alias("c_company_key"),
     )
-    with_key = with_clean.withColumn("c_company_key", company_match_key("c_company_name"))
     code = F.lit(None).cast("string")
     reason = F.lit(None).cast("string")
     for field, text in reversed(REJECT_REASONS):
@@ -97,9 +133,19 @@ def checked_records(raw: DataFrame) -> DataFrame:
         code = F.when(failed, F.lit(field)).otherwise(code)
         shown = F.lit(text) if field == "company_name" else F.concat(F.lit(text), F.coalesce(F.col(field), F.lit("null")))
         reason = F.when(failed, shown).otherwise(reason)
-    return with_key.select(
-        "*",
-        incident_key("c_company_key", "c_category", "c_description").alias("incident_key"),
+    return keyed.select(
+        *raw.columns,
+        "c_company_name",
+        "c_category",
+        "c_severity",
+        "c_confidence",
+        "c_published_at",
+        "c_event_id",
+        "c_source",
+        "c_description",
+        "c_country",
+        "c_company_key",
+        F.concat_ws("|", "c_company_key", "c_category", "_folded_description").alias("incident_key"),
         code.alias("reject_code"),
         reason.alias("reason"),
     )
@@ -150,5 +196,3 @@ def reject_reason_counts(raw: DataFrame, rejected: DataFrame) -> DataFrame:
         "origin", "reject_code", "rejects", (F.col("rejects") / F.col("raw_records")).alias("share")
     )
 
-
-RAW_FIELDS = RECORD_FIELDS

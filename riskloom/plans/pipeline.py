@@ -3,9 +3,16 @@
 ``RiskRun`` wires sources to profiles: raw records -> checked records ->
 valid records and rejects -> canonical names -> incident survivors and
 duplicates -> scored events -> company profiles. Each property builds its
-plan once; nothing runs until a caller writes or collects a result. The raw
-records are checkpointed when they are numbered, so every output of one
-run reads the same materialised input instead of re-parsing the feed.
+plan once.
+
+Two tables are persisted (memory, spilling to disk) because several
+outputs read them: the checked records, which hold every cleaned field and
+the reject code (valid records and rejects are two filters of them, and
+without persisting Catalyst would copy the cleaning expressions into each
+filter), and the incident survivors, which scores, profiles, counts and
+reports all read. Persisted blocks lost with an executor are recomputed
+from their deterministic lineage. ``release`` frees them; runs at another
+reference time share them.
 """
 
 from __future__ import annotations
@@ -14,6 +21,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +31,14 @@ from riskloom.session import load_table
 from riskloom.sources.union import fallback_event_union, raw_event_union
 
 
+class _Shared:
+    """Materialised tables shared by runs over the same records."""
+
+    def __init__(self, checked: DataFrame | None = None):
+        self.checked = checked
+        self.survivors: DataFrame | None = None
+
+
 @dataclass
 class RiskRun:
     """All tables of one scoring run over one set of raw records."""
@@ -31,6 +47,7 @@ class RiskRun:
     as_of: datetime = EXAMPLE_AS_OF
     policy: ScoringPolicy = field(default=DEFAULT_POLICY)
     used_exports: bool = False
+    shared: _Shared = field(default_factory=_Shared)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, as_of: datetime = EXAMPLE_AS_OF, **kw) -> "RiskRun":
@@ -41,18 +58,24 @@ class RiskRun:
     @classmethod
     def from_exports(cls, spark: SparkSession, tables_dir: str, as_of: datetime = EXAMPLE_AS_OF, **kw) -> "RiskRun":
         """Run for when the API is unreachable: export files stand in for pages."""
-        raw = fallback_event_union(
-            load_table(spark, tables_dir, "feed_exports"), load_table(spark, tables_dir, "csv_rows")
-        )
+        raw = fallback_event_union(load_table(spark, tables_dir, "feed_exports"), load_table(spark, tables_dir, "csv_rows"))
         return cls(raw=raw, as_of=as_of, used_exports=True, **kw)
 
+    def release(self) -> None:
+        """Drop the persisted tables of this run and of runs sharing them."""
+        for df in (self.shared.checked, self.shared.survivors):
+            if df is not None:
+                df.unpersist()
+
     def at(self, as_of: datetime) -> "RiskRun":
         """The same records scored at another reference time."""
-        return RiskRun(raw=self.raw, as_of=as_of, policy=self.policy, used_exports=self.used_exports)
+        return RiskRun(raw=self.raw, as_of=as_of, policy=self.policy, used_exports=self.used_exports, shared=self.shared)
 
     @cached_property
     def checked(self) -> DataFrame:
-        return cleaning.checked_records(self.raw)
+        if self.shared.checked is None:
+            self.shared.checked = cleaning.checked_records(self.raw).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared.checked
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -68,7 +91,10 @@ class RiskRun:
 
     @cached_property
     def survivors(self) -> DataFrame:
-        return resolution.incident_survivors(self.validated, self.canonical)
+        if self.shared.survivors is None:
+            survivors = resolution.incident_survivors(self.validated, self.canonical)
+            self.shared.survivors = survivors.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared.survivors
 
     @cached_property
     def duplicates(self) -> DataFrame:

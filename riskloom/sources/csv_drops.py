@@ -30,10 +30,11 @@ CSV_READ_OPTIONS = {
 def csv_drop_records(csv_rows: DataFrame) -> DataFrame:
     """One row per distinct (file_name, row_no), values as stored.
 
-    Repeated deliveries are exact copies, so any copy represents the row;
-    the aggregation combines copies before the shuffle.
+    Repeated deliveries are exact copies (equal in every column), so a
+    distinct over all columns keeps one row per (file_name, row_no); it is a
+    hash aggregation that combines copies before the shuffle.
     """
-    return csv_rows.dropDuplicates(["file_name", "row_no"]).select(*CSV_RECORD_COLUMNS)
+    return csv_rows.select(*CSV_RECORD_COLUMNS).distinct()
 
 
 def read_csv_drop_files(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,8 @@ from riskloom.schemas import RAW_RECORD, RECORD_FIELDS
 EXPORT_RECORD_COLUMNS = ("export_id", "file_name", "pos") + RECORD_FIELDS
 
 
-def _parsed_exports(exports: DataFrame) -> DataFrame:
+def parsed_exports(exports: DataFrame) -> DataFrame:
+    """Each export file with its records array, null when it does not parse."""
     # One leading byte-order mark and surrounding white space are ignored.
     text = F.regexp_replace(F.col("content"), r"^\x{FEFF}", "")
     text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
@@ -27,7 +28,7 @@ def _parsed_exports(exports: DataFrame) -> DataFrame:
 def feed_export_records(exports: DataFrame) -> DataFrame:
     """One row per element of every export file that parses as a JSON
     array: export_id, file_name, exported_at, pos and the nine fields."""
-    exploded = _parsed_exports(exports).select(
+    exploded = parsed_exports(exports).select(
         "export_id", "file_name", "exported_at", F.posexplode("records").alias("pos", "r")
     )
     return exploded.select(
@@ -41,4 +42,4 @@ def feed_export_records(exports: DataFrame) -> DataFrame:
 
 def broken_exports(exports: DataFrame) -> DataFrame:
     """export_id and file_name of export files that are not a JSON array."""
-    return _parsed_exports(exports).where(F.col("records").isNull()).select("export_id", "file_name")
+    return parsed_exports(exports).where(F.col("records").isNull()).select("export_id", "file_name")

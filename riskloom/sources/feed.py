@@ -97,30 +97,32 @@ def loaded_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of every loaded page, fields as text.
-
-    Columns: pull_id, page, pos (0-based index in the page's results),
-    fetched_at of the loaded attempt and the nine record fields.
-    """
-    chosen = loaded_pages(pages).select("fetch_id", "pull_id", "page", "fetched_at")
-    bodies = pages.select("fetch_id", "body")
-    joined = chosen.join(bodies, "fetch_id")
+def feed_records_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Records of the chosen attempts (fetch_id plus any page columns to
+    carry along), parsed from the attempts' bodies."""
+    carried = [c for c in chosen.columns if c != "fetch_id"]
+    joined = chosen.join(pages.select("fetch_id", "body"), "fetch_id")
     exploded = joined.select(
-        "pull_id",
-        "page",
-        "fetched_at",
+        *carried,
         F.posexplode(F.from_json(F.col("body"), FEED_PAGE).getField("results")).alias("pos", "r"),
     )
     return exploded.select(
-        "pull_id",
-        "page",
+        *carried,
         F.col("pos").cast("int").alias("pos"),
-        "fetched_at",
         *[F.col("r").getField(f).alias(f) for f in RECORD_FIELDS],
     )
 
 
+def feed_page_records(pages: DataFrame) -> DataFrame:
+    """One row per record of every loaded page, fields as text.
+
+    Columns: pull_id, page, pos (0-based index in the page's results),
+    fetched_at of the loaded attempt and the nine record fields.
+    """
+    chosen = loaded_pages(pages).select("fetch_id", "pull_id", "page", "fetched_at")
+    return feed_records_of(pages, chosen).select(*FEED_RECORD_COLUMNS)
+
+
 def feed_pull_report(pages: DataFrame) -> DataFrame:
     """Per pull: attempts, failures, loaded pages and records, the declared
     total, the page that ended the pull on failure, and fetch time span."""

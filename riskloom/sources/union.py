@@ -2,79 +2,108 @@
 
 A raw record is identified by (origin, batch, page, pos) and carries
 ``ingest_order``, its 1-based position in first-seen order: API (or
-export) records first, then CSV records. Later steps break ties by it.
+export) records first, by pull, page and position, then CSV records, by
+file name and row number.
+
+Records are never sorted to get that number. A page's records are
+consecutive in the order, so each record's number is the count of records
+on earlier pages plus its position; likewise a CSV row's number is the count
+of API records, plus the rows of earlier files, plus its rank in its file.
+Only the page table (one row per loaded page) and the file table (one row
+per file) are ordered, with a distributed prefix sum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.schemas import RAW_UNION_COLUMNS, RECORD_FIELDS
 from riskloom.sources.csv_drops import csv_drop_records
-from riskloom.sources.exports import feed_export_records
-from riskloom.sources.feed import feed_page_records
-from riskloom.sources.ordering import with_dense_order
+from riskloom.sources.exports import parsed_exports
+from riskloom.sources.feed import feed_records_of, loaded_pages
+from riskloom.sources.ordering import with_prefix_sum
 
-# Sort key of first-seen order: source rank, numeric batch, text batch, page, position.
-_ORDER = ("_rank", "_num", "_text", "page", "pos")
 
-
-def _api_rows(records: DataFrame) -> DataFrame:
+def _api_rows(feed_pages: DataFrame) -> DataFrame:
+    """API records numbered from 1 in (pull_id, page, pos) order."""
+    pages = with_prefix_sum(loaded_pages(feed_pages), ["pull_id", "page"], "n_results", "page_offset")
+    records = feed_records_of(feed_pages, pages.select("fetch_id", "pull_id", "page", "fetched_at", "page_offset"))
     return records.select(
         F.lit("api").alias("origin"),
         F.col("pull_id").cast("string").alias("batch"),
         F.col("page").cast("int").alias("page"),
         F.col("pos").cast("long").alias("pos"),
+        (F.col("page_offset") + F.col("pos") + 1).alias("ingest_order"),
         F.col("fetched_at").alias("arrived_at"),
         *RECORD_FIELDS,
-        F.lit(0).alias("_rank"),
-        F.col("pull_id").cast("long").alias("_num"),
-        F.lit(None).cast("string").alias("_text"),
     )
 
 
-def _export_rows(records: DataFrame) -> DataFrame:
-    return records.select(
+def _export_rows(feed_exports: DataFrame) -> DataFrame:
+    """Export records numbered from 1 in (file_name, pos) order."""
+    files = parsed_exports(feed_exports).where(F.col("records").isNotNull())
+    sized = files.withColumn("n", F.size("records").cast("long"))
+    numbered = with_prefix_sum(sized, ["file_name"], "n", "file_offset")
+    exploded = numbered.select(
+        "file_name", "exported_at", "file_offset", F.posexplode("records").alias("pos", "r")
+    )
+    return exploded.select(
         F.lit("export").alias("origin"),
         F.col("file_name").alias("batch"),
         F.lit(0).alias("page"),
         F.col("pos").cast("long").alias("pos"),
+        (F.col("file_offset") + F.col("pos") + 1).alias("ingest_order"),
         F.col("exported_at").alias("arrived_at"),
-        *RECORD_FIELDS,
-        F.lit(0).alias("_rank"),
-        F.lit(None).cast("long").alias("_num"),
-        F.col("file_name").alias("_text"),
+        *[F.col("r").getField(f).alias(f) for f in RECORD_FIELDS],
     )
 
 
-def _csv_rows(records: DataFrame) -> DataFrame:
-    return records.select(
+def _csv_rows(csv_rows: DataFrame, before: F.Column) -> DataFrame:
+    """CSV drop records numbered after ``before`` records, by (file_name, row_no).
+
+    A file whose row numbers are contiguous ranks a row by its number; only
+    files with gaps rank their rows with a per-file window.
+    """
+    records = csv_drop_records(csv_rows)
+    files = records.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
+    )
+    files = with_prefix_sum(files, ["file_name"], "n", "file_offset").withColumn(
+        "contiguous", F.col("last_row") - F.col("first_row") + 1 == F.col("n")
+    )
+    joined = records.join(files.select("file_name", "file_offset", "first_row", "contiguous"), "file_name")
+    contiguous = joined.where("contiguous").withColumn("rank", (F.col("row_no") - F.col("first_row") + 1).cast("long"))
+    gappy = joined.where("NOT contiguous").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("file_name").orderBy("row_no")).cast("long")
+    )
+    ranked = contiguous.unionByName(gappy)
+    return ranked.select(
         F.lit("csv").alias("origin"),
         F.col("file_name").alias("batch"),
         F.lit(0).alias("page"),
         F.col("row_no").cast("long").alias("pos"),
+        (before + F.col("file_offset") + F.col("rank")).alias("ingest_order"),
         F.col("landed_at").alias("arrived_at"),
         *RECORD_FIELDS,
-        F.lit(1).alias("_rank"),
-        F.lit(None).cast("long").alias("_num"),
-        F.col("file_name").alias("_text"),
     )
 
 
-def order_raw_records(tagged: DataFrame) -> DataFrame:
-    """Number tagged rows in first-seen order and keep the union columns."""
-    ordered = with_dense_order(tagged, list(_ORDER), "ingest_order")
-    return ordered.select(*RAW_UNION_COLUMNS)
+def _count_of(df: DataFrame) -> F.Column:
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 def raw_event_union(feed_pages: DataFrame, csv_rows: DataFrame) -> DataFrame:
     """API page records followed by CSV drop records, numbered in order."""
-    tagged = _api_rows(feed_page_records(feed_pages)).unionByName(_csv_rows(csv_drop_records(csv_rows)))
-    return order_raw_records(tagged)
+    api = _api_rows(feed_pages)
+    api_total = F.coalesce(loaded_pages(feed_pages).agg(F.sum("n_results")).scalar(), F.lit(0)).cast("long")
+    return api.unionByName(_csv_rows(csv_rows, api_total)).select(*RAW_UNION_COLUMNS)
 
 
 def fallback_event_union(feed_exports: DataFrame, csv_rows: DataFrame) -> DataFrame:
     """Export file records in place of API pages, then CSV drop records."""
-    tagged = _export_rows(feed_export_records(feed_exports)).unionByName(_csv_rows(csv_drop_records(csv_rows)))
-    return order_raw_records(tagged)
+    exports = _export_rows(feed_exports)
+    export_total = F.coalesce(
+        parsed_exports(feed_exports).agg(F.sum(F.size("records"))).scalar(), F.lit(0)
+    ).cast("long")
+    return exports.unionByName(_csv_rows(csv_rows, export_total)).select(*RAW_UNION_COLUMNS)
