@@ -5,14 +5,15 @@ valid records and rejects -> canonical names -> incident survivors and
 duplicates -> scored events -> company profiles. Each property builds its
 plan once.
 
-Two tables are persisted (memory, spilling to disk) because several
-outputs read them: the checked records, which hold every cleaned field and
-the reject code (valid records and rejects are two filters of them, and
-without persisting Catalyst would copy the cleaning expressions into each
-filter), and the incident survivors, which scores, profiles, counts and
-reports all read. Persisted blocks lost with an executor are recomputed
-from their deterministic lineage. ``release`` frees them; runs at another
-reference time share them.
+Two tables are materialised as reliable checkpoints in the shared
+checkpoint folder because several outputs read them: the checked records,
+which hold every cleaned field and the reject code (valid records and
+rejects are two filters of them, and without materialising Catalyst would
+copy the cleaning expressions into each filter), and the incident
+survivors, which scores, profiles, counts and reports all read. Checkpoint
+files outlive the executors that wrote them and hold nothing in memory, so
+a long-lived session running many jobs does not accumulate cached tables.
+Runs at another reference time share them.
 """
 
 from __future__ import annotations
@@ -21,13 +22,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, resolution, scoring
 from riskloom.settings import DEFAULT_POLICY, EXAMPLE_AS_OF, ScoringPolicy
-from riskloom.session import load_table
+from riskloom.session import cut_lineage, load_table
 from riskloom.sources.union import fallback_event_union, raw_event_union
 
 
@@ -61,12 +61,6 @@ class RiskRun:
         raw = fallback_event_union(load_table(spark, tables_dir, "feed_exports"), load_table(spark, tables_dir, "csv_rows"))
         return cls(raw=raw, as_of=as_of, used_exports=True, **kw)
 
-    def release(self) -> None:
-        """Drop the persisted tables of this run and of runs sharing them."""
-        for df in (self.shared.checked, self.shared.survivors):
-            if df is not None:
-                df.unpersist()
-
     def at(self, as_of: datetime) -> "RiskRun":
         """The same records scored at another reference time."""
         return RiskRun(raw=self.raw, as_of=as_of, policy=self.policy, used_exports=self.used_exports, shared=self.shared)
@@ -74,7 +68,7 @@ class RiskRun:
     @cached_property
     def checked(self) -> DataFrame:
         if self.shared.checked is None:
-            self.shared.checked = cleaning.checked_records(self.raw).persist(StorageLevel.MEMORY_AND_DISK)
+            self.shared.checked = cut_lineage(cleaning.checked_records(self.raw))
         return self.shared.checked
 
     @cached_property
@@ -93,7 +87,7 @@ class RiskRun:
     def survivors(self) -> DataFrame:
         if self.shared.survivors is None:
             survivors = resolution.incident_survivors(self.validated, self.canonical)
-            self.shared.survivors = survivors.persist(StorageLevel.MEMORY_AND_DISK)
+            self.shared.survivors = cut_lineage(survivors)
         return self.shared.survivors
 
     @cached_property

@@ -2,10 +2,10 @@
 -- the failed page that ended the pull, and the fetch time span.
 WITH attempts AS (
     SELECT pull_id, page, attempt, fetch_id, fetched_at,
-           coalesce(http_status = 200
-                    AND json_valid(body)
-                    AND json_type(body) = 'OBJECT'
-                    AND json_type(body, '$.results') = 'ARRAY', false) AS good,
+           CASE WHEN http_status = 200 AND json_valid(body)
+                THEN coalesce(json_type(body) = 'OBJECT'
+                              AND json_type(body, '$.results') = 'ARRAY', false)
+                ELSE false END AS good,
            CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS good_body
     FROM feed_pages
 ),
