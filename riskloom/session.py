@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -39,9 +40,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint survives the loss of the executors that computed
     it, and fixes partition contents for jobs that read it more than once.
+
+    The frame is cached only while the checkpoint is written: writing a
+    reliable checkpoint runs the plan again after the eager count, and the
+    cache makes that second pass a read instead of a recomputation.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
