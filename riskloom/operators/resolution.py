@@ -122,7 +122,11 @@ def cross_source_incidents(validated: DataFrame) -> DataFrame:
 
 def batch_quality_report(raw: DataFrame, rejected: DataFrame, validated: DataFrame, survivors: DataFrame) -> DataFrame:
     """Per (origin, batch): records, rejects, duplicates, survivors and
-    arrival span. Every raw record has exactly one of the three outcomes."""
+    arrival span. Every raw record has exactly one of the three outcomes.
+
+    ``raw`` needs one row per raw record with origin, batch and arrived_at;
+    the materialised checked records serve without reading the sources
+    again."""
     outcomes = with_outcome(validated, survivors).select(
         "origin",
         "batch",

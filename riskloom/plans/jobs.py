@@ -115,7 +115,7 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return cleaning.reject_reason_counts(run.raw, run.rejected)
+    return cleaning.reject_reason_counts(run.checked, run.rejected)
 
 
 def arrival_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def cross_source_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return resolution.batch_quality_report(run.raw, run.rejected, run.validated, run.survivors)
+    return resolution.batch_quality_report(run.checked, run.rejected, run.validated, run.survivors)
 
 
 # Scoring

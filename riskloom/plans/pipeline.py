@@ -104,7 +104,7 @@ class RiskRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ingest_summary(self.raw, self.survivors, self.rejected, self.duplicates, self.profiles)
+        return ingest_summary(self.checked, self.survivors, self.rejected, self.duplicates, self.profiles)
 
 
 def ingest_summary(
@@ -112,6 +112,9 @@ def ingest_summary(
 ) -> DataFrame:
     """One row of run counts; valid records are counted after dedup.
 
+    ``raw`` may be any table with one row per raw record, such as the
+    materialised checked records, which avoids reading the sources again.
+
     The five inputs are tagged and counted in one aggregation, so each is
     scanned once and no join is needed.
     """

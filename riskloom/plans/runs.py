@@ -110,7 +110,7 @@ def _written_summary(spark, run: RiskRun, run_dir: str, scored: DataFrame, profi
     duplicates = spark.read.parquet(f"{run_dir}/incident_duplicates")
     from riskloom.plans.pipeline import ingest_summary
 
-    summary = ingest_summary(run.raw, scored, rejected, duplicates, profiles)
+    summary = ingest_summary(run.checked, scored, rejected, duplicates, profiles)
     return summary.withColumn("raw_source", F.lit("exports" if run.used_exports else "api"))
 
 
