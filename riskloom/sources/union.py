@@ -25,9 +25,13 @@ from riskloom.sources.feed import feed_records_of, loaded_pages
 from riskloom.sources.ordering import with_prefix_sum
 
 
-def _api_rows(feed_pages: DataFrame) -> DataFrame:
+def _numbered_pages(feed_pages: DataFrame) -> DataFrame:
+    """Loaded pages with ``page_offset``, the count of records on earlier pages."""
+    return with_prefix_sum(loaded_pages(feed_pages), ["pull_id", "page"], "n_results", "page_offset")
+
+
+def _api_rows(feed_pages: DataFrame, pages: DataFrame) -> DataFrame:
     """API records numbered from 1 in (pull_id, page, pos) order."""
-    pages = with_prefix_sum(loaded_pages(feed_pages), ["pull_id", "page"], "n_results", "page_offset")
     records = feed_records_of(feed_pages, pages.select("fetch_id", "pull_id", "page", "fetched_at", "page_offset"))
     return records.select(
         F.lit("api").alias("origin"),
@@ -89,14 +93,11 @@ def _csv_rows(csv_rows: DataFrame, before: F.Column) -> DataFrame:
     )
 
 
-def _count_of(df: DataFrame) -> F.Column:
-    return df.agg(F.count(F.lit(1))).scalar()
-
-
 def raw_event_union(feed_pages: DataFrame, csv_rows: DataFrame) -> DataFrame:
     """API page records followed by CSV drop records, numbered in order."""
-    api = _api_rows(feed_pages)
-    api_total = F.coalesce(loaded_pages(feed_pages).agg(F.sum("n_results")).scalar(), F.lit(0)).cast("long")
+    pages = _numbered_pages(feed_pages)
+    api = _api_rows(feed_pages, pages)
+    api_total = F.coalesce(pages.agg(F.sum("n_results")).scalar(), F.lit(0)).cast("long")
     return api.unionByName(_csv_rows(csv_rows, api_total)).select(*RAW_UNION_COLUMNS)
 
 
