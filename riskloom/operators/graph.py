@@ -4,7 +4,7 @@ Components use the alternating large-star / small-star rounds of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every round
 is a group-by and a join, the edge set never exceeds the input edges, and
 the number of rounds grows with the logarithm of the component diameter.
-Each round's edges are checkpointed, so lineage stays short and a lost
+Each round's edges are written to the shared folder, so lineage stays short and a lost
 executor only recomputes one round.
 
 Neither job compares all pairs within a group: fuzzy company keys are linked
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.plans.pipeline import RiskRun
-from riskloom.session import cut_lineage
+from riskloom.session import store_table
 
 MAX_ROUNDS = 200
 
@@ -59,11 +59,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst);
     the component is the smallest node id in it."""
-    current = cut_lineage(_oriented(edges))
+    current = store_table(_oriented(edges))
     for _ in range(MAX_ROUNDS):
         if _is_star_forest(current):
             break
-        current = cut_lineage(_small_star(_large_star(current)))
+        current = store_table(_small_star(_large_star(current)))
     else:
         raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, resolution, scoring
 from riskloom.settings import DEFAULT_POLICY, EXAMPLE_AS_OF, ScoringPolicy
-from riskloom.session import cut_lineage, load_table
+from riskloom.session import store_table, load_table
 from riskloom.sources.union import fallback_event_union, raw_event_union
 
 
@@ -68,7 +68,7 @@ class RiskRun:
     @cached_property
     def checked(self) -> DataFrame:
         if self.shared.checked is None:
-            self.shared.checked = cut_lineage(cleaning.checked_records(self.raw))
+            self.shared.checked = store_table(cleaning.checked_records(self.raw))
         return self.shared.checked
 
     @cached_property
@@ -87,7 +87,7 @@ class RiskRun:
     def survivors(self) -> DataFrame:
         if self.shared.survivors is None:
             survivors = resolution.incident_survivors(self.validated, self.canonical)
-            self.shared.survivors = cut_lineage(survivors)
+            self.shared.survivors = store_table(survivors)
         return self.shared.survivors
 
     @cached_property

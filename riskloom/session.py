@@ -1,7 +1,7 @@
 """Where the engine keeps intermediate and published data.
 
-The cluster names a shared folder in ``spark.checkpoint.dir``; lineage cuts
-and job outputs go below it. Only a local session with no such setting gets
+The cluster names a shared folder in ``spark.checkpoint.dir``; intermediate
+tables and job outputs go below it. Only a local session with no such setting gets
 a private temporary folder, which is what tests use.
 """
 
@@ -10,11 +10,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Paths written by store_table, by application.
+_STORED: dict[str, list[str]] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session, set up as checkpoint folder."""
@@ -35,22 +37,29 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the shared checkpoint folder.
-
-    A reliable checkpoint survives the loss of the executors that computed
-    it, and fixes partition contents for jobs that read it more than once.
+def store_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a frame once as Parquet in the shared folder and read it back.
 
-    The frame is cached only while the checkpoint is written: writing a
-    reliable checkpoint runs the plan again after the eager count, and the
-    cache makes that second pass a read instead of a recomputation.
+    Readers scan only the columns and row groups they need, the files outlive
+    the executors that wrote them, and the plan before the write is gone from
+    every later plan. ``release_stored`` deletes the files.
     """
-    shared_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    _STORED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_stored(spark: SparkSession) -> int:
+    """Delete the tables ``store_table`` wrote in this application; returns
+    how many. Frames that read them cannot be used afterwards."""
+    paths = _STORED.pop(spark.sparkContext.applicationId, [])
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+    return len(paths)
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
