@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.session import load_table
+from riskloom.session import load_table, store_table
 
 ORDINARY = "none"
 #: Hashed features. Ordinary paragraphs in training: about this many.
@@ -108,7 +108,7 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     lines = lines.limit(ORDINARY_SAMPLE).select("text", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
     generic = [("you may use this file", 0, 5.0), ("this work is under the version of the program", 0, 5.0), ("", 0, 5.0)]
     rows = spark.createDataFrame(known + generic, "text string, label int, weight double").unionByName(lines)
-    hashed = rows.withColumn("hashed", _hashed(_words(F.col("text"))))
+    hashed = store_table(rows.withColumn("hashed", _hashed(_words(F.col("text")))), "notices")
     dense = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda i: F.array_contains("hashed", i).cast("double"))
     train = hashed.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features")).cache()
     try:
