@@ -34,6 +34,8 @@ SKETCH_SIZE = 3
 #: Sketches whose smallest shingle must agree before two texts are compared; at
 #: the similarity sought, fewer agree in about 1 of 2,000 pairs.
 LEAST_AGREEING = 10
+#: Candidate pairs are broadcast up to this count (about 100 MB), and joined by shuffling beyond.
+MOST_SENT_PAIRS = 2_000_000
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -139,8 +141,11 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(kept, columns=["src", "dst"], dtype="int64")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    first = pairs.join(texts.toDF("a", "text_a"), "a")
-    return first.join(texts.toDF("b", "text_b"), "b").mapInPandas(compare, "src long, dst long")
+    # pairs are two numbers each: up to a checked count they go to the texts, so only texts to compare are shuffled
+    sent = F.broadcast if pairs.count() <= MOST_SENT_PAIRS else (lambda table: table)
+    first = texts.toDF("a", "text_a").join(sent(pairs), "a")
+    second = texts.toDF("b", "text_b").join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    return first.join(second, "b").mapInPandas(compare, "src long, dst long")
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -157,9 +162,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = rows.groupBy("content").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), first)
     texts = store_table(texts.select("content", "node", "copies", "first.*"), "distinct_texts")
     pairs = store_table(_candidates(texts), "candidates")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = docs.select("doc_id", "text").join(needed, "doc_id").dropDuplicates(["doc_id"])
-    components = connected_components(store_table(_verified(pairs, compared), "links"))
+    components = connected_components(store_table(_verified(pairs, docs), "links"))
     named = texts.select("content", "node").join(components, "node", "left")
     classes = store_table(named.select("content", F.coalesce("component", "node").alias("class_id")), "classes")
     return rows.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")
