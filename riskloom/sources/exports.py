@@ -21,7 +21,7 @@ def parsed_exports(exports: DataFrame) -> DataFrame:
     # One leading byte-order mark and surrounding white space are ignored.
     text = F.regexp_replace(F.col("content"), r"^\x{FEFF}", "")
     text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    records = F.when(text.startswith("["), F.from_json(text, T.ArrayType(RAW_RECORD)))
+    records = F.when(text.startswith("[") & text.endswith("]"), F.from_json(text, T.ArrayType(RAW_RECORD)))
     return exports.select("export_id", "file_name", "exported_at", records.alias("records"))
 
 

@@ -34,7 +34,7 @@ def page_attempts(pages: DataFrame) -> DataFrame:
         "attempt",
         "fetched_at",
         "http_status",
-        F.when((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{"), header).alias("h"),
+        F.when((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*\z"), header).alias("h"),
     )
     return parsed.select(
         "fetch_id",
@@ -81,7 +81,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
         "first_fetch",
         "last_fetch",
         loaded.alias("loaded"),
-        (F.col("chosen").isNull() & (F.col("page") == first_bad)).alias("ended_pull"),
+        (F.col("chosen").isNull() & (F.col("page") == first_bad) & (first_bad < F.coalesce(first_end, big))).alias("ended_pull"),
     )
 
 

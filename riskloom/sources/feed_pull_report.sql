@@ -38,8 +38,8 @@ SELECT pull_id,
        count(*) FILTER (WHERE is_loaded) AS pages_loaded,
        coalesce(sum(json_array_length(body, '$.results')) FILTER (WHERE is_loaded), 0)::BIGINT AS records_loaded,
        arg_min(TRY_CAST(json_extract(body, '$.total')::VARCHAR AS BIGINT), page) FILTER (WHERE is_loaded) AS declared_total,
-       min(first_bad) AS failed_page,
-       min(first_bad) IS NULL AS complete,
+       min(CASE WHEN first_bad < coalesce(first_end, 2147483647) THEN first_bad END) AS failed_page,
+       min(CASE WHEN first_bad < coalesce(first_end, 2147483647) THEN first_bad END) IS NULL AS complete,
        min(first_fetch) AS first_fetch,
        max(last_fetch) AS last_fetch
 FROM loaded GROUP BY pull_id

@@ -105,6 +105,6 @@ def fallback_event_union(feed_exports: DataFrame, csv_rows: DataFrame) -> DataFr
     """Export file records in place of API pages, then CSV drop records."""
     exports = _export_rows(feed_exports)
     export_total = F.coalesce(
-        parsed_exports(feed_exports).agg(F.sum(F.size("records"))).scalar(), F.lit(0)
+        parsed_exports(feed_exports).where(F.col("records").isNotNull()).agg(F.sum(F.size("records"))).scalar(), F.lit(0)
     ).cast("long")
     return exports.unionByName(_csv_rows(csv_rows, export_total)).select(*RAW_UNION_COLUMNS)

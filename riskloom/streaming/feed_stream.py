@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.schemas import FEED_PAGES_TABLE
 from riskloom.session import new_work_dir
 from riskloom.sources.feed import FEED_RECORD_COLUMNS, feed_page_records
-from riskloom.streaming.csv_stream import landed_stream
+from riskloom.streaming.csv_stream import landed_stream, table_stream
 
 BUCKETS = 16
 
@@ -82,7 +82,7 @@ def start_feed_ingest(attempts: DataFrame, store: str, checkpoint: str, availabl
 def stream_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the feed_pages table as a stream and return the record table."""
     work = new_work_dir(spark, "stream_feed_ingest")
-    attempts = landed_stream(spark, tables_dir, FEED_PAGES_TABLE, glob="feed_pages.parquet")
+    attempts = table_stream(spark, tables_dir, "feed_pages", FEED_PAGES_TABLE)
     query, loader = start_feed_ingest(attempts, f"{work}/store", f"{work}/checkpoint")
     query.awaitTermination()
     return loader.records(spark)
