@@ -20,7 +20,7 @@ from riskloom.functions.text import (
     squish,
     strip_whitespace,
 )
-from riskloom.functions.typed import decimal_text_value, integer_text_value, published_from_squished
+from riskloom.functions.typed import decimal_text_value, integer_text_value, published_from_squished, utc_day_number
 from riskloom.schemas import RECORD_ID, REJECTED_COLUMNS, VALIDATED_COLUMNS
 from riskloom.settings import REJECT_REASONS
 
@@ -196,3 +196,11 @@ def reject_reason_counts(raw: DataFrame, rejected: DataFrame) -> DataFrame:
         "origin", "reject_code", "rejects", (F.col("rejects") / F.col("raw_records")).alias("share")
     )
 
+
+def reject_rate_by_day(checked: DataFrame) -> DataFrame:
+    """Records, rejects and their share per origin and UTC day of arrival."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), utc_day_number(F.col("arrived_at")).cast("int"))
+    per_day = checked.groupBy("origin", day.alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count("reject_code").alias("rejected")
+    )
+    return per_day.withColumn("reject_share", F.col("rejected") / F.col("records"))

@@ -116,20 +116,24 @@ def fuzzy_company_clusters(validated: DataFrame, min_length: int = 8) -> DataFra
 def incident_link_components(validated: DataFrame) -> DataFrame:
     """Per validated row: its family (least ingest_order of the connected
     component of rows sharing an incident key or a cleaned event id), the
-    family's row count and distinct incident keys."""
-    node = F.concat(F.lit("k:"), F.col("incident_key"))
-    rows = validated.select("origin", "batch", "page", "pos", "ingest_order", "incident_key", node.alias("node"))
-    links = validated.where(F.col("event_id").isNotNull()).select(
-        F.concat(F.lit("k:"), F.col("incident_key")).alias("src"), F.concat(F.lit("e:"), F.col("event_id")).alias("dst")
-    )
-    components = connected_components(links)
-    labelled = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    families = labelled.groupBy("component").agg(
-        F.min("ingest_order").alias("family"),
-        F.count(F.lit(1)).alias("family_size"),
-        F.count_distinct("incident_key").alias("family_incidents"),
+    family's row count and distinct incident keys.
+
+    An incident is numbered by the least ingest_order of its rows, so no
+    incident key, which holds a whole description, enters an edge. Incidents
+    that share an event id are linked to the first of them.
+    """
+    rows = validated.select("origin", "batch", "page", "pos", "ingest_order", "event_id", F.sha2("incident_key", 256).alias("key"))
+    keys = rows.groupBy("key").agg(F.min("ingest_order").alias("incident"))
+    numbered = store_table(rows.join(keys, "key").drop("key"), "incident_rows")
+    labels = numbered.where(F.col("event_id").isNotNull()).select("event_id", "incident").distinct()
+    first = labels.groupBy("event_id").agg(F.min("incident").alias("dst"))
+    components = connected_components(labels.join(first, "event_id").select(F.col("incident").alias("src"), "dst"))
+    incidents = numbered.groupBy("incident").agg(F.count(F.lit(1)).alias("n"))
+    labelled = incidents.join(components.withColumnRenamed("node", "incident"), "incident", "left").select(
+        "incident", "n", F.coalesce("component", "incident").alias("family")
     )
-    return labelled.join(families, "component").select(
+    families = labelled.groupBy("family").agg(F.sum("n").alias("family_size"), F.count(F.lit(1)).alias("family_incidents"))
+    return numbered.join(labelled.join(families, "family"), "incident").select(
         "origin", "batch", "page", "pos", "family", "family_size", "family_incidents"
     )
 

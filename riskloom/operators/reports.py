@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import clean_company_name, company_match_key
 from riskloom.operators.scoring import mean_in_cents
 from riskloom.schemas import PROFILE_COLUMNS
-from riskloom.settings import RISK_LEVELS
+from riskloom.settings import DEFAULT_POLICY, RISK_LEVELS
 
 
 def _ranked(df: DataFrame, limit: int) -> DataFrame:
@@ -103,6 +104,41 @@ def watchlist_high_risk(lookup: DataFrame) -> DataFrame:
     )
 
 
+def watchlist_repairs(profiles: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Watch-list entries that match no company as typed, with the company
+    whose match key equals theirs, if there is one."""
+    missed = watchlist_lookup(profiles, watchlist).where(~F.col("found")).select("watch_id", "list_name", "company_query")
+    keyed = missed.withColumn("query_key", company_match_key(clean_company_name("company_query")))
+    named = profiles.select(
+        company_match_key("company_name").alias("query_key"), F.col("company_name").alias("suggested_name"), "risk_level"
+    )
+    return keyed.join(named, "query_key", "left").select(*keyed.columns, "suggested_name", "risk_level")
+
+
+def score_breakdown(scored: DataFrame, profiles: DataFrame, top: int = DEFAULT_POLICY.top_events) -> DataFrame:
+    """The events behind each company's score and the points each one gives.
+
+    Both tables come from one published run. A company's points add up to
+    its score before rounding.
+    """
+    order = Window.partitionBy("company_name").orderBy(F.desc("event_risk_score"), F.asc("ingest_order"))
+    driving = scored.withColumn("event_rank", F.row_number().over(order)).where(F.col("event_rank") <= top)
+    shared = F.count(F.lit(1)).over(Window.partitionBy("company_name"))
+    pointed = driving.withColumn("points", F.col("event_risk_score") / shared)
+    return pointed.join(profiles.select("company_name", "risk_score", "risk_level"), "company_name").select(
+        "company_name", "event_rank", "risk_score", "risk_level", "incident_key", "category", "published_at",
+        "severity", "confidence", "recency_weight", "event_risk_score", "points",
+    )
+
+
+def require_two_filters(**filters: object) -> None:
+    """Refuse an event search with fewer than two filters; a date range counts as one."""
+    dates = {"start_date", "end_date"}
+    given = {"date range" if name in dates else name for name, value in filters.items() if value is not None}
+    if len(given) < 2:
+        raise ValueError("at least two filters are needed; a date range counts as one")
+
+
 def search_events(
     scored: DataFrame,
     company: str | None = None,
@@ -117,10 +153,9 @@ def search_events(
     Text filters ignore case and apply no aliases; min_score is inclusive
     in 0..100; both date bounds are inclusive instants.
     """
-    given = sum(x is not None for x in (company, category, min_score, country))
-    given += 1 if (start_date is not None or end_date is not None) else 0
-    if given < 2:
-        raise ValueError("at least two filters are needed; a date range counts as one")
+    require_two_filters(
+        company=company, category=category, min_score=min_score, country=country, start_date=start_date, end_date=end_date
+    )
     cond = F.lit(True)
     if company is not None:
         cond = cond & (F.lower("company_name") == company.lower())

@@ -11,9 +11,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, reports, resolution, scoring
+from riskloom.operators import cleaning, history, reports, resolution, scoring
 from riskloom.plans.pipeline import RiskRun
 from riskloom.session import load_table
 from riskloom.sources import csv_drops, exports, feed
@@ -118,6 +117,10 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.reject_reason_counts(run.checked, run.rejected)
 
 
+def reject_rate_by_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.reject_rate_by_day(cleaning.checked_records(_raw(spark, tables_dir)))
+
+
 def arrival_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.arrival_lag_summary(_run(spark, tables_dir).validated)
 
@@ -236,9 +239,10 @@ def search_events_category_score(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def search_events_too_few_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A search with only a date range: refused with an argument error."""
-    scored = _run(spark, tables_dir).scored
-    return reports.search_events(scored, start_date=SEARCH_START, end_date=SEARCH_END).select("incident_key")
+    """A search with only a date range: refused with an argument error before any table is read."""
+    filters = {"start_date": SEARCH_START, "end_date": SEARCH_END}
+    reports.require_two_filters(**filters)
+    return reports.search_events(_run(spark, tables_dir).scored, **filters).select("incident_key")
 
 
 def score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,8 +265,18 @@ def country_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.country_risk_summary(_run(spark, tables_dir).profiles)
 
 
-def fallback_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RiskRun.from_exports(spark, tables_dir).summary
+def watchlist_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.watchlist_repairs(_run(spark, tables_dir).profiles, load_table(spark, tables_dir, "watchlist"))
+
+
+# History of published runs
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["F"]
+def company_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.company_score_history(load_table(spark, tables_dir, "run_profiles"), load_table(spark, tables_dir, "runs"))
+
+
+def watchlist_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.watchlist_level_changes(
+        load_table(spark, tables_dir, "run_profiles"), load_table(spark, tables_dir, "runs"), load_table(spark, tables_dir, "watchlist")
+    )

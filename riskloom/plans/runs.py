@@ -22,7 +22,7 @@ from riskloom.operators import reports, scoring
 from riskloom.plans.pipeline import RiskRun
 from riskloom.plans.sinks import FORMATS, read_table, write_table, flatten_profiles
 from riskloom.schemas import COMPANY_PROFILE, PROFILE_COLUMNS, RUN_HISTORY, SCORED_COLUMNS, SCORED_EVENT
-from riskloom.session import load_table, new_work_dir
+from riskloom.session import load_table, new_work_dir, store_table
 from riskloom.sources.exports import broken_exports
 
 
@@ -49,12 +49,15 @@ class Snapshot:
         return f"{self.root}/run_{run_id}"
 
     def history(self, spark: SparkSession) -> DataFrame:
+        """One row per run: its outcome, or its start while it has none."""
         try:
-            return spark.read.schema(RUN_HISTORY).parquet(self.history_path)
+            rows = spark.read.schema(RUN_HISTORY).parquet(self.history_path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return spark.createDataFrame([], RUN_HISTORY)
             raise
+        newest = F.max_by(F.struct(*RUN_HISTORY.fieldNames()), F.struct(F.col("finished_at").isNotNull(), "finished_at"))
+        return rows.groupBy("run_id").agg(newest.alias("row")).select("row.*")
 
     def append_history(self, rows: DataFrame) -> None:
         rows.select(*RUN_HISTORY.fieldNames()).coalesce(1).write.mode("append").parquet(self.history_path)
@@ -64,18 +67,25 @@ def _history_row(spark, run_id, run_dir, started, finished, as_of, status, trigg
     return spark.createDataFrame([(run_id, run_dir, started, finished, as_of, status, trigger, error)], RUN_HISTORY)
 
 
-def publish_snapshot(run: RiskRun, snapshot: Snapshot, trigger: str = "manual", writer=write_table) -> DataFrame:
+def publish_snapshot(
+    run: RiskRun, snapshot: Snapshot, trigger: str = "manual", writer=write_table, also: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Write all outputs of ``run`` under a new run folder, then record it.
 
-    Returns the appended history row: run_id, run_dir, as_of, status.
-    ``writer`` is the table writer (a test can pass one that fails).
+    The history shows the run as running from its start, so one that is
+    killed can be found. Returns the final history row: run_id, run_dir,
+    as_of, status. ``writer`` is the table writer (a test can pass one that
+    fails); ``also`` names further tables that belong to the run.
     """
     spark = run.raw.sparkSession
     started = datetime.now(timezone.utc)
     run_id = new_run_id(started)
     run_dir = snapshot.run_dir(run_id)
     name = f"run_{run_id}"
+    snapshot.append_history(_history_row(spark, run_id, name, started, None, run.as_of, "running", trigger))
     try:
+        for table, rows in (also or {}).items():
+            writer(rows, f"{run_dir}/{table}", "json", "errorifexists")
         scored_pq = f"{run_dir}/scored_events/parquet"
         writer(run.scored.select(*SCORED_COLUMNS), scored_pq, "parquet", "errorifexists")
         scored = read_table(spark, scored_pq, "parquet", SCORED_EVENT)
@@ -97,7 +107,7 @@ def publish_snapshot(run: RiskRun, snapshot: Snapshot, trigger: str = "manual",
         writer(summary.coalesce(1), f"{run_dir}/ingest_summary", "json", "errorifexists")
     except Exception as err:
         snapshot.append_history(
-            _history_row(spark, run_id, name, started, datetime.now(timezone.utc), run.as_of, "failed", trigger, str(err)[:500])
+            _history_row(spark, run_id, name, started, datetime.now(timezone.utc), run.as_of, "failed", trigger, str(err))
         )
         raise
     row = _history_row(spark, run_id, name, started, datetime.now(timezone.utc), run.as_of, "completed", trigger)
@@ -123,6 +133,24 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
     return latest
 
 
+@dataclass
+class PublishedRun:
+    """The stored tables of one run, for the functions in ``operators.reports``."""
+
+    scored: DataFrame
+    profiles: DataFrame
+
+
+def latest_published_run(spark: SparkSession, snapshot: Snapshot) -> PublishedRun:
+    """Open the newest completed run's tables; nothing is scored again."""
+    row = latest_snapshot(snapshot.history(spark)).first()
+    run_dir = f"{snapshot.root}/{row['run_dir']}"
+    return PublishedRun(
+        read_table(spark, f"{run_dir}/scored_events/parquet", "parquet", SCORED_EVENT),
+        read_table(spark, f"{run_dir}/company_profiles/parquet", "parquet", COMPANY_PROFILE),
+    )
+
+
 def interrupted_runs(history: DataFrame) -> DataFrame:
     """Runs that started but never recorded an outcome."""
     return history.where((F.col("status") == "running") & F.col("finished_at").isNull())
@@ -134,16 +162,21 @@ def restart_interrupted_run(run: RiskRun, snapshot: Snapshot) -> DataFrame:
     The interrupted run's folder is left as it is and, having no completed
     history row, is never chosen as latest. The new run scores at the
     interrupted run's reference time, so its outputs equal those of an
-    uninterrupted run over the same input.
+    uninterrupted run over the same input. Once it is published, all runs
+    found interrupted are closed as failed. Call it only while no run is active.
     """
     spark = run.raw.sparkSession
-    stale = interrupted_runs(snapshot.history(spark)).orderBy(F.desc("run_id")).limit(1).collect()
+    open_runs = store_table(interrupted_runs(snapshot.history(spark)), "interrupted_runs")
+    stale = open_runs.orderBy(F.desc("run_id")).limit(1).collect()
     if stale:
         as_of = stale[0]["as_of"]
         if as_of.tzinfo is None:
             as_of = as_of.replace(tzinfo=timezone.utc)
         run = run.at(as_of)
     row = publish_snapshot(run, snapshot, trigger="restart")
+    if stale:
+        closed = {"status": F.lit("failed"), "finished_at": F.current_timestamp(), "error": F.lit("interrupted")}
+        snapshot.append_history(open_runs.withColumns(closed))
     replaced = stale[0]["run_id"] if stale else None
     return row.withColumn("replaces_run", F.lit(replaced).cast("string"))
 
@@ -188,9 +221,9 @@ def fallback_ingest_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = RiskRun.from_exports(spark, tables_dir)
     snap = Snapshot(new_work_dir(spark, "fallback_ingest_run"))
-    row = publish_snapshot(run, snap).collect()[0]
+    broken = broken_exports(load_table(spark, tables_dir, "feed_exports"))
+    row = publish_snapshot(run, snap, also={"broken_exports": broken}).collect()[0]
     run_dir = f"{snap.root}/{row['run_dir']}"
-    write_table(broken_exports(load_table(spark, tables_dir, "feed_exports")), f"{run_dir}/broken_exports", "json", "errorifexists")
     summary = spark.read.schema(
         "status string, received_records bigint, valid_records bigint, rejected_records bigint, "
         "duplicate_records bigint, companies_processed bigint, raw_source string"
@@ -198,6 +231,14 @@ def fallback_ingest_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.drop("raw_source")
 
 
+def latest_run_score_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a run, then explain every company's score from its stored tables."""
+    snap = _snapshot_with_history(spark, tables_dir, "latest_run")
+    publish_snapshot(RiskRun.from_tables(spark, tables_dir), snap)
+    published = latest_published_run(spark, snap)
+    return reports.score_breakdown(published.scored, published.profiles)
+
+
 def ingest_run_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart the newest interrupted run of the given history."""
     run = RiskRun.from_tables(spark, tables_dir)

@@ -14,9 +14,13 @@ from riskloom.schemas import RECORD_FIELDS
 
 CSV_RECORD_COLUMNS = ("file_name", "row_no", "landed_at") + RECORD_FIELDS
 
-# Reader settings that keep values exactly as written.
+# Columns that a file may have; fields are looked for among them.
+MOST_COLUMNS = 64
+
+# Reader settings that keep values exactly as written. Header lines are read
+# as rows, because Spark would apply the first file's header to all files.
 CSV_READ_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
@@ -40,41 +44,25 @@ def csv_drop_records(csv_rows: DataFrame) -> DataFrame:
 def read_csv_drop_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV drop files (header line, every value text) into drop rows.
 
-    Fields bind by header name; a field missing from a file's header reads
-    as null. row_no numbers the records of each file from 1 in file order:
+    Fields bind by each file's own header; a field missing from it reads as
+    null. row_no numbers the records of each file from 1 in file order:
     multi-line CSV files are never split, so each file is read in order by
     one task and a per-file offset turns the running row id into a number.
     landed_at is the file's modification time.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    present = set(raw.columns)
-    rows = raw.select(
+    columns = [f"c{i}" for i in range(MOST_COLUMNS)]
+    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**CSV_READ_OPTIONS).csv(path)
+    lines = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_row_id"),
-        *[(F.col(f) if f in present else F.lit(None).cast("string")).alias(f) for f in RECORD_FIELDS],
+        F.monotonically_increasing_id().alias("_line"),
+        F.array(*columns).alias("_values"),
     )
-    starts = rows.groupBy("file_name").agg(F.min("_row_id").alias("_first_id"))
-    return rows.join(starts, "file_name").select(
+    headers = lines.groupBy("file_name").agg(F.min("_line").alias("_first"), F.min_by("_values", "_line").alias("_header"))
+    rows = lines.join(headers, "file_name").where(F.col("_line") > F.col("_first"))
+    return rows.select(
         "file_name",
-        (F.col("_row_id") - F.col("_first_id") + 1).cast("int").alias("row_no"),
+        (F.col("_line") - F.col("_first")).cast("int").alias("row_no"),
         "landed_at",
-        *RECORD_FIELDS,
-    )
-
-
-def write_csv_drop_files(rows: DataFrame, path: str) -> None:
-    """Stage drop rows as CSV files with a header, values unchanged."""
-    (
-        rows.select(*RECORD_FIELDS)
-        .write.mode("overwrite")
-        .options(
-            header="true",
-            escape='"',
-            quote='"',
-            quoteAll="true",
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-        )
-        .csv(path)
+        *[F.get("_values", (F.array_position("_header", f) - 1).cast("int")).alias(f) for f in RECORD_FIELDS],
     )

@@ -7,7 +7,7 @@ rather than silently missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,20 @@ from riskloom.schemas import RAW_RECORD, RECORD_FIELDS
 EXPORT_RECORD_COLUMNS = ("export_id", "file_name", "pos") + RECORD_FIELDS
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export files on storage, one row each, for the functions below.
+
+    export_id is a hash of the file's path, exported_at its modification time.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("export_id"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("content"),
+    )
+
+
 def parsed_exports(exports: DataFrame) -> DataFrame:
     """Each export file with its records array, null when it does not parse."""
     # One leading byte-order mark and surrounding white space are ignored.
