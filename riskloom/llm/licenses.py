@@ -1,15 +1,18 @@
 """Find licence notices in documents and name their family.
 
-A multinomial logistic regression over hashed word one- and two-grams is
-trained on notices of each family and on ordinary paragraphs, with most
-weights driven to zero. A paragraph without any weighted n-gram is ordinary.
-The least probability for naming a family is set so that ordinary paragraphs
-stay unnamed, and a prediction counts only if the paragraph also resembles
-one of the family's notices. Everything runs as Spark expressions.
+A multinomial logistic regression over the words and word pairs of usual
+notices is trained on notices of each family and on ordinary paragraphs, with
+most weights driven to zero. A paragraph without any word that speaks for a
+family is ordinary and isn't scored. The least probability for naming a family
+is set so that ordinary paragraphs stay unnamed, and a prediction counts only
+if the paragraph also resembles one of the family's notices. Everything runs
+as Spark expressions.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,8 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.session import load_table, store_table
 
 ORDINARY = "none"
-#: Hashed features. Ordinary paragraphs in training: about this many.
-FEATURES = 1024
+#: Ordinary paragraphs in training: about this many.
 ORDINARY_SAMPLE = 3_000
 #: Share of a paragraph's word pairs that a notice of the family must have.
 LEAST_RESEMBLANCE = 0.5
@@ -65,8 +67,11 @@ NOTICES = {
 }
 
 
+_GAPS = r"[^\p{L}\p{N}]+"
+
+
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), _GAPS), lambda w: w != "")
 
 
 def _pairs(words: Column) -> Column:
@@ -74,20 +79,33 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _hashed(words: Column) -> Column:
-    """Feature numbers of a paragraph's words and word pairs."""
-    return F.transform(F.concat(words, _pairs(words)), lambda g: F.pmod(F.xxhash64(g), F.lit(FEATURES)).cast("int"))
+def notice_terms() -> list[str]:
+    """All words and word pairs of the notices above."""
+    found = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = [w for w in re.split(r"[^a-z0-9]+", notice.lower()) if w]
+        found |= {*words, *map(" ".join, zip(words, words[1:]))}
+    return sorted(found)
 
 
 @dataclass(frozen=True)
 class NoticeModel:
-    """Weights per family (``families[0]`` is ordinary text) and the least probability for a family."""
+    """Weights of ``terms`` per family (``families[0]`` is ordinary text) and the least probability for a family."""
 
     families: list[str]
+    terms: list[str]
     weights: list[list[float]]
     intercepts: list[float]
     least: float
 
+    def telling_words(self) -> list[str]:
+        """Words of which a paragraph needs one to be likelier a notice than
+        ordinary text. The word that notices use less often stands for a pair."""
+        ordinary, *others = self.weights
+        speaking = [term for i, term in enumerate(self.terms) if any(own[i] > ordinary[i] for own in others)]
+        uses = Counter(word for term in self.terms for word in term.split())
+        return sorted({min(term.split(), key=uses.__getitem__) for term in speaking})
+
 
 def fit_notices(docs: DataFrame) -> NoticeModel:
     """Train on the notices above, their halves, and a sample of paragraphs of ``docs``.
@@ -105,12 +123,15 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     share = min(1.0, ORDINARY_SAMPLE / 4 / max(n, 1))
     drawn = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) & (F.length("text") < 20_000))
     lines = drawn.select(F.explode(F.split("text", "\n")).alias("text")).where(~F.lower("text").rlike("licen[sc]e|copyright|warrant"))
-    lines = lines.limit(ORDINARY_SAMPLE).select("text", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
+    lines = lines.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_SAMPLE).select("text", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
     generic = [("you may use this file", 0, 5.0), ("this work is under the version of the program", 0, 5.0), ("", 0, 5.0)]
     rows = spark.createDataFrame(known + generic, "text string, label int, weight double").unionByName(lines)
-    hashed = store_table(rows.withColumn("hashed", _hashed(_words(F.col("text")))), "notices")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda i: F.array_contains("hashed", i).cast("double"))
-    train = hashed.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features")).cache()
+    terms = notice_terms()
+    # a few thousand short rows: one task spares every training step the cost of many
+    words = store_table(rows.withColumn("words", _words(F.col("text"))), "notices")
+    grams = words.withColumn("grams", F.array_intersect(F.concat("words", _pairs(F.col("words"))), F.lit(terms)))
+    dense = F.transform(F.lit(terms), lambda term: F.array_contains("grams", term).cast("double"))
+    train = grams.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features")).coalesce(1).cache()
     try:
         fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.8, maxIter=60, weightCol="weight", standardization=False).fit(train)
         chance = vector_to_array("probability")
@@ -119,7 +140,7 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     finally:
         train.unpersist()
     weights = fitted.coefficientMatrix.toArray().tolist()
-    return NoticeModel(families[: len(weights)], weights, fitted.interceptVector.toArray().tolist(), max(0.5, min(worst, 0.9)))
+    return NoticeModel(families[: len(weights)], terms, weights, fitted.interceptVector.toArray().tolist(), max(0.5, min(worst, 0.9)))
 
 
 def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
@@ -128,29 +149,28 @@ def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
 
     Null and empty texts have none. Repeated rows give their notices again.
     """
-    weighted = F.lit([any(row[i] for row in model.weights) for i in range(FEATURES)])
-
-    def candidate(line: Column, number: Column) -> Column:
-        active = F.filter(F.array_distinct(_hashed(_words(line))), lambda f: F.get(weighted, f))
-        return F.struct(number.alias("paragraph"), line.alias("text"), active.alias("active"))
-
-    lines = F.filter(F.transform(F.split("text", "\n"), candidate), lambda p: F.size(p["active"]) > 1)
-    found = docs.select("doc_id", F.explode(lines).alias("p")).select("doc_id", "p.*")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    telling = F.arrays_overlap(F.split(F.lower("text"), _GAPS), F.lit(model.telling_words()))
+    found = lines.where(telling).withColumn("words", _words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
+    terms = F.lit(model.terms)
+    known = F.array_intersect(F.concat("words", "pairs"), terms)
+    found = found.withColumn("known", F.transform(known, lambda term: (F.array_position(terms, term) - 1).cast("int")))
     for i, (row, start) in enumerate(zip(model.weights, model.intercepts)):
         weight = F.lit(row)
-        total = F.aggregate("active", F.lit(float(start)), lambda done, f: done + F.get(weight, f))
+        total = F.aggregate("known", F.lit(float(start)), lambda done, at: done + F.get(weight, at))
         found = found.withColumn(f"odds_{i}", F.exp(total))
     odds = [F.col(f"odds_{i}") for i in range(len(model.families))]
     best = F.greatest(*[F.struct(o.alias("odds"), F.lit(f).alias("family")) for o, f in zip(odds, model.families)])
-    named = found.withColumn("best", best).select(
-        "doc_id", "paragraph", "text", F.col("best.family").alias("family"), (F.col("best.odds") / sum(odds[1:], odds[0])).alias("probability")
+    shares = F.array(F.struct(best.alias("best"), sum(odds[1:], odds[0]).alias("total")))
+    # exploding the chosen ones, unlike a condition on columns, computes every score once
+    chosen = F.filter(shares, lambda s: (s["best"]["family"] != ORDINARY) & (s["best"]["odds"] >= model.least * s["total"]))
+    named = found.select("doc_id", "paragraph", "text", "pairs", F.explode(chosen).alias("s")).select(
+        "doc_id", "paragraph", "text", "pairs", F.col("s.best.family").alias("family"), (F.col("s.best.odds") / F.col("s.total")).alias("probability")
     )
-    named = named.where((F.col("family") != ORDINARY) & (F.col("probability") >= model.least))
-    own = _pairs(_words(F.col("text")))
     alike = F.lit(0.0)
     for family, notices in NOTICES.items():
         for notice in notices:
-            shared = F.size(F.array_intersect(own, _pairs(_words(F.lit(notice))))) / F.greatest(F.size(F.array_distinct(own)), F.lit(1))
+            shared = F.size(F.array_intersect("pairs", _pairs(_words(F.lit(notice))))) / F.greatest(F.size(F.array_distinct("pairs")), F.lit(1))
             alike = F.greatest(alike, F.when(F.col("family") == family, shared).otherwise(0.0))
     confirmed = named.withColumn("resemblance", alike).where(F.col("resemblance") >= LEAST_RESEMBLANCE)
     return confirmed.select("doc_id", "paragraph", "family", "probability", "resemblance", "text")
