@@ -125,7 +125,8 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     lines = drawn.select(F.explode(F.split("text", "\n")).alias("text")).where(~F.lower("text").rlike("licen[sc]e|copyright|warrant"))
     lines = lines.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_SAMPLE).select("text", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
     generic = [("you may use this file", 0, 5.0), ("this work is under the version of the program", 0, 5.0), ("", 0, 5.0)]
-    rows = spark.createDataFrame(known + generic, "text string, label int, weight double").unionByName(lines)
+    written = [F.struct(*[F.lit(v).alias(c) for v, c in zip(row, ("text", "label", "weight"))]) for row in known + generic]
+    rows = spark.range(1).select(F.inline(F.array(*written))).unionByName(lines)
     terms = notice_terms()
     # a few thousand short rows: one task spares every training step the cost of many
     words = store_table(rows.withColumn("words", _words(F.col("text"))), "notices")
