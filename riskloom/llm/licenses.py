@@ -1,18 +1,23 @@
 """Find licence notices in documents and name their family.
 
+A paragraph bears a family's notice if some stretch of it, about as long as
+the notice, holds most of the notice's word pairs, or if the paragraph is a
+part of the notice. Pairs that only this family's notices use must be among
+them. Other paragraphs that grant or state a licence are of the family
+``unknown``.
+
 A multinomial logistic regression over the words and word pairs of usual
-notices is trained on notices of each family and on ordinary paragraphs, with
-most weights driven to zero. A paragraph without any word that speaks for a
-family is ordinary and isn't scored. The least probability for naming a family
-is set so that ordinary paragraphs stay unnamed, and a prediction counts only
-if the paragraph also resembles one of the family's notices. Everything runs
-as Spark expressions.
+notices, trained on notices of each family and on ordinary paragraphs with
+most weights driven to zero, gives the probability of the stretch found, and
+keeps ordinary text from counting as an unknown licence. Everything runs as
+Spark expressions.
 """
 
 from __future__ import annotations
 
+import functools
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,8 +30,11 @@ from riskloom.session import load_table, store_table
 ORDINARY = "none"
 #: Ordinary paragraphs in training: about this many.
 ORDINARY_SAMPLE = 3_000
-#: Share of a paragraph's word pairs that a notice of the family must have.
-LEAST_RESEMBLANCE = 0.5
+UNKNOWN = "unknown"
+#: Share of a notice's word pairs, or of a shorter paragraph's, that must agree.
+LEAST_RESEMBLANCE = 0.6
+#: Every notice and licence statement has one of these in lower case.
+STEMS = ("licen", "permission", "permitted", "redistribut", "warrant", "gpl")
 
 #: Usual notices of each licence family, as authors write them into their files.
 NOTICES = {
@@ -35,24 +43,33 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
         "SPDX-License-Identifier: Apache-2.0",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
         "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GNU GPL, version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
         "Use of this source code is governed by a BSD-style license.",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
@@ -66,6 +83,23 @@ NOTICES = {
     ],
 }
 
+#: Wordings that many licences share, so they speak for no family.
+SHARED_WORDINGS = [
+    "This project is licensed under the terms of the license in the file LICENSE.",
+    "This work is released under the following license, version 1.0 or later.",
+    "This program is distributed under the public license. This software is provided as is. See the license for details.",
+    "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    "SPDX-License-Identifier: 2.0 3.0 4.0 or later",
+]
+#: How a text grants or states a licence, whichever it is.
+STATEMENT = (
+    r"(?i)\b(?:licen[sc]ed|sublicensed)\s+(?:to\s+\S+\s+)?(?:under|by|solely|for)\b.{0,80}"
+    r"|\b(?:released|distributed|redistributed|published|available|provided|covered|governed|use)\b.{0,40}\b(?:under|by|to)\b.{0,80}\blicen[sc]e\b"
+    r"|\bspdx-license-identifier\b.{0,40}"
+    r"|\bpermission\s+(?:is|to)\b.{0,80}\bgranted\b"
+    r"|\b(?:terms|conditions)\s+of\b.{0,60}\blicen[sc]e\b"
+    r"|\blicen[sc]e\s+(?:agreement|grants|permits|terms)\b.{0,40}"
+)
 
 _GAPS = r"[^\p{L}\p{N}]+"
 
@@ -79,18 +113,37 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _constant(terms: list[str]) -> Column:
+    """An array of terms as one literal, which plans much faster than one for each."""
+    return F.split(F.lit("\n".join(terms)), "\n")
+
+
+def _notice_pairs(notice: str) -> list[str]:
+    words = [w for w in re.split(r"[^a-z0-9]+", notice.lower()) if w]
+    return list(dict.fromkeys(map(" ".join, zip(words, words[1:]))))
+
+
 def notice_terms() -> list[str]:
     """All words and word pairs of the notices above."""
-    found = set()
-    for notice in (n for notices in NOTICES.values() for n in notices):
-        words = [w for w in re.split(r"[^a-z0-9]+", notice.lower()) if w]
-        found |= {*words, *map(" ".join, zip(words, words[1:]))}
-    return sorted(found)
+    pairs = {pair for notices in NOTICES.values() for notice in notices for pair in _notice_pairs(notice)}
+    return sorted(pairs | {word for pair in pairs for word in pair.split()})
+
+
+def notice_templates() -> Iterator[tuple[str, list[str], list[str]]]:
+    """Family, word pairs and the pairs that only this family uses, of each notice that has such pairs."""
+    used = {family: {pair for notice in notices for pair in _notice_pairs(notice)} for family, notices in NOTICES.items()}
+    shared = {pair for wording in SHARED_WORDINGS for pair in _notice_pairs(wording)}
+    for family, notices in NOTICES.items():
+        others = shared.union(*[pairs for name, pairs in used.items() if name != family])
+        for notice in notices:
+            pairs = _notice_pairs(notice)
+            if own := [pair for pair in pairs if pair not in others]:
+                yield family, pairs, own
 
 
 @dataclass(frozen=True)
 class NoticeModel:
-    """Weights of ``terms`` per family (``families[0]`` is ordinary text) and the least probability for a family."""
+    """Weights of ``terms`` per family (``families[0]`` is ordinary text) and the least probability of a notice."""
 
     families: list[str]
     terms: list[str]
@@ -98,14 +151,6 @@ class NoticeModel:
     intercepts: list[float]
     least: float
 
-    def telling_words(self) -> list[str]:
-        """Words of which a paragraph needs one to be likelier a notice than
-        ordinary text. The word that notices use less often stands for a pair."""
-        ordinary, *others = self.weights
-        speaking = [term for i, term in enumerate(self.terms) if any(own[i] > ordinary[i] for own in others)]
-        uses = Counter(word for term in self.terms for word in term.split())
-        return sorted({min(term.split(), key=uses.__getitem__) for term in speaking})
-
 
 def fit_notices(docs: DataFrame) -> NoticeModel:
     """Train on the notices above, their halves, and a sample of paragraphs of ``docs``.
@@ -128,10 +173,11 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     written = [F.struct(*[F.lit(v).alias(c) for v, c in zip(row, ("text", "label", "weight"))]) for row in known + generic]
     rows = spark.range(1).select(F.inline(F.array(*written))).unionByName(lines)
     terms = notice_terms()
+    words = rows.withColumn("words", _words(F.col("text")))
+    # stored with their terms, which would else be found anew for every feature
+    grams = store_table(words.withColumn("grams", F.array_intersect(F.concat("words", _pairs(F.col("words"))), _constant(terms))), "notices")
+    dense = F.transform(_constant(terms), lambda term: F.array_contains("grams", term).cast("double"))
     # a few thousand short rows: one task spares every training step the cost of many
-    words = store_table(rows.withColumn("words", _words(F.col("text"))), "notices")
-    grams = words.withColumn("grams", F.array_intersect(F.concat("words", _pairs(F.col("words"))), F.lit(terms)))
-    dense = F.transform(F.lit(terms), lambda term: F.array_contains("grams", term).cast("double"))
     train = grams.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features")).coalesce(1).cache()
     try:
         fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.8, maxIter=60, weightCol="weight", standardization=False).fit(train)
@@ -144,37 +190,75 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     return NoticeModel(families[: len(weights)], terms, weights, fitted.interceptVector.toArray().tolist(), max(0.5, min(worst, 0.9)))
 
 
+def _has_stem(text: Column) -> Column:
+    lowered = F.lower(text)
+    return functools.reduce(Column.__or__, [lowered.contains(stem) for stem in STEMS])
+
+
+def _best_stretch(pairs: list[str], own: list[str]) -> Column:
+    """The stretch of column ``pairs`` most like a notice: resemblance, start and length.
+
+    Stretches are half as long again as the notice and start every half
+    notice, so one of them holds the notice wherever it stands.
+    """
+    length, step = len(pairs) + len(pairs) // 2 + 1, max(1, len(pairs) // 2)
+    n, alone = F.size("pairs"), F.size("distinctive")
+
+    def share(part: Column, of: list[str], most: Column) -> Column:
+        return F.size(F.array_intersect(part, _constant(of))) / F.greatest(F.least(F.lit(len(of)), most), F.lit(1))
+
+    def measure(start: Column) -> Column:
+        part = F.slice("pairs", start + 1, F.lit(length))
+        return F.struct(F.least(share(part, pairs, n), share(part, own, alone)).alias("resemblance"), (-start).alias("start"), F.lit(length).alias("length"))
+
+    # what the whole paragraph lacks no stretch of it has
+    possible = F.least(share(F.col("known"), pairs, n), share(F.col("known"), own, alone)) >= LEAST_RESEMBLANCE
+    return F.when(possible, F.array_max(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)), F.lit(step)), measure)))
+
+
 def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
     """Licence notices in documents (doc_id, text): doc_id, paragraph (line
     number from 0), family, probability, resemblance and the paragraph.
 
+    A paragraph with notices of several families has a row for each. One that
+    states a licence without any known notice is ``unknown``, resemblance 0.
     Null and empty texts have none. Repeated rows give their notices again.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    telling = F.arrays_overlap(F.split(F.lower("text"), _GAPS), F.lit(model.telling_words()))
-    found = lines.where(telling).withColumn("words", _words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
-    terms = F.lit(model.terms)
-    known = F.array_intersect(F.concat("words", "pairs"), terms)
+    templates = list(notice_templates())
+    every = sorted({pair for _, pairs, _ in templates for pair in pairs})
+    common = sorted(set(every) - {pair for _, _, own in templates for pair in own} | {p for w in SHARED_WORDINGS for p in _notice_pairs(w)})
+    lines = docs.where(_has_stem(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    found = lines.where(_has_stem(F.col("text"))).withColumn("words", _words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
+    found = found.withColumns({"known": F.array_intersect("pairs", _constant(every)), "distinctive": F.array_except("pairs", _constant(common))})
+    best = []
+    for family in NOTICES:
+        stretches = F.array_compact(F.array(*[_best_stretch(pairs, own) for name, pairs, own in templates if name == family]))
+        best.append(F.struct(F.lit(family).alias("family"), F.array_max(stretches).alias("at")))
+    confirmed = F.filter(F.array(*best), lambda b: b["at"]["resemblance"] >= LEAST_RESEMBLANCE)
+    named = F.transform(
+        confirmed,
+        lambda b: F.struct(b["family"].alias("family"), b["at"]["resemblance"].alias("resemblance"), F.slice("words", 1 - b["at"]["start"], b["at"]["length"] + 1).alias("words")),
+    )
+    found = found.select("doc_id", "paragraph", "text", named.alias("named"))
+    stated = F.regexp_extract("text", STATEMENT, 0)
+    other = F.array(F.struct(F.lit(UNKNOWN).alias("family"), F.lit(0.0).alias("resemblance"), _words(stated).alias("words")))
+    found = found.select("doc_id", "paragraph", "text", F.explode(F.when(F.size("named") > 0, F.col("named")).otherwise(other)).alias("s"))
+    found = found.select("doc_id", "paragraph", "text", "s.*").where(F.size("words") > 0)
+    terms = _constant(model.terms)
+    known = F.array_intersect(F.concat("words", _pairs(F.col("words"))), terms)
     found = found.withColumn("known", F.transform(known, lambda term: (F.array_position(terms, term) - 1).cast("int")))
     for i, (row, start) in enumerate(zip(model.weights, model.intercepts)):
-        weight = F.lit(row)
+        weight = _constant([repr(w) for w in row]).cast("array<double>")
         total = F.aggregate("known", F.lit(float(start)), lambda done, at: done + F.get(weight, at))
         found = found.withColumn(f"odds_{i}", F.exp(total))
     odds = [F.col(f"odds_{i}") for i in range(len(model.families))]
-    best = F.greatest(*[F.struct(o.alias("odds"), F.lit(f).alias("family")) for o, f in zip(odds, model.families)])
-    shares = F.array(F.struct(best.alias("best"), sum(odds[1:], odds[0]).alias("total")))
-    # exploding the chosen ones, unlike a condition on columns, computes every score once
-    chosen = F.filter(shares, lambda s: (s["best"]["family"] != ORDINARY) & (s["best"]["odds"] >= model.least * s["total"]))
-    named = found.select("doc_id", "paragraph", "text", "pairs", F.explode(chosen).alias("s")).select(
-        "doc_id", "paragraph", "text", "pairs", F.col("s.best.family").alias("family"), (F.col("s.best.odds") / F.col("s.total")).alias("probability")
+    own = sum(odds[2:], odds[1])
+    for name, value in zip(model.families[1:], odds[1:]):
+        own = F.when(F.col("family") == name, value).otherwise(own)
+    found = found.withColumn("probability", own / sum(odds[1:], odds[0]))
+    return found.where((F.col("family") != UNKNOWN) | (F.col("probability") >= model.least)).select(
+        "doc_id", "paragraph", "family", "probability", "resemblance", "text"
     )
-    alike = F.lit(0.0)
-    for family, notices in NOTICES.items():
-        for notice in notices:
-            shared = F.size(F.array_intersect("pairs", _pairs(_words(F.lit(notice))))) / F.greatest(F.size(F.array_distinct("pairs")), F.lit(1))
-            alike = F.greatest(alike, F.when(F.col("family") == family, shared).otherwise(0.0))
-    confirmed = named.withColumn("resemblance", alike).where(F.col("resemblance") >= LEAST_RESEMBLANCE)
-    return confirmed.select("doc_id", "paragraph", "family", "probability", "resemblance", "text")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,24 @@ def test_license_notices_are_named(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(0, 1, "MIT"), (1, 0, "CC-BY-NC")]
 
 
+def test_license_notices_in_longer_lines(spark):
+    """The people and the Foo licence are made up."""
+    mit = licenses.NOTICES["MIT"][4]
+    texts = {
+        "Copyright 2024 Jane Doe. Licensed under the Apache License, Version 2.0. See the file LICENSE in the source folder for details.": {"Apache"},
+        mit: {"MIT"},
+        _prose(3, 300) + " " + mit + " " + _prose(4, 300): {"MIT"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": {"MIT"},
+        "Released under the MIT License. " + _prose(5, 40) + " Licensed under CC BY-NC 4.0.": {"MIT", "CC-BY-NC"},
+        "This project is licensed under the Foo License.": {"unknown"},
+        "This work is licensed under CC BY-SA 4.0.": {"unknown"},
+        "The driver was asked for a license and permission to park.": set(),
+    }
+    docs = _docs(spark, list(texts))
+    found = licenses.find_notices(docs, licenses.fit_notices(_docs(spark, [_prose(i, 30) for i in range(10, 30)]))).collect()
+    assert [{r["family"] for r in found if r["doc_id"] == i} for i in range(len(texts))] == list(texts.values())
+
+
 def test_spot_signatures_follow_edits():
     text = " ".join(f"the {w}" for w in _prose(5, 300).split())
     own, half = spot_signatures.fingerprint(text), spot_signatures.fingerprint(text[: len(text) // 2])
