@@ -128,8 +128,8 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
 
     A document's ids are those of its chunks in order, exactly as the library
     encodes the whole text. Null and empty texts have one chunk without ids.
-    Documents of up to ``size`` characters are one chunk. doc_id must tell
-    documents apart; repeated rows of one document give their chunks once.
+    Documents of up to ``size`` characters are one chunk. Every row is encoded
+    on its own, also if its doc_id is null or repeated.
     """
     path = vocabulary or tokenizer_path("piece_bpe_32k.model")
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -144,29 +144,32 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
         codec = piece_codec(path)
         margin = 2 * codec.longest
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 marked, rows = " " + text, []
                 count = -(-len(marked) // size)
                 for number, since, at, context in _chunks(marked, size, margin):
                     upto = min(at + size, len(marked)) - since
                     entries = codec.states(context, at - since) if number else [(0, 0)]
                     exits = codec.states(context, upto) if number < count - 1 else [(upto, upto)]
-                    rows.append((doc_id, number, context, np.array(entries).ravel(), np.array(exits).ravel(), codec.transfer(context, entries, exits).ravel()))
+                    rows.append((row, doc_id, number, context, np.array(entries).ravel(), np.array(exits).ravel(), codec.transfer(context, entries, exits).ravel()))
                     if len(rows) == 64:
-                        yield pd.DataFrame(rows, columns=columns)
+                        yield table(rows)
                         rows = []
-                yield pd.DataFrame(rows, columns=columns)
+                yield table(rows)
 
-    columns = ["doc_id", "chunk", "context", "entries", "exits", "weights"]
-    parts = store_table(long.dropDuplicates(["doc_id"]).mapInPandas(cut, "doc_id long, chunk int, context string, entries array<int>, exits array<int>, weights array<double>"), "chunks")
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    columns = ["row", "doc_id", "chunk", "context", "entries", "exits", "weights"]
+    parts = store_table(long.withColumn("row", F.monotonically_increasing_id()).mapInPandas(cut, "row long, doc_id long, chunk int, context string, entries array<int>, exits array<int>, weights array<double>"), "chunks")
 
     def trace(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
         shapes = [(len(a) // 2, len(b) // 2) for a, b in zip(rows["entries"], rows["exits"])]
         states = best_states([np.asarray(w).reshape(shape) for w, shape in zip(rows["weights"], shapes)])
-        return pd.DataFrame({"doc_id": rows["doc_id"], "chunk": rows["chunk"], "entry": [0, *states[:-1]], "exit": states})
+        return pd.DataFrame({"row": rows["row"], "chunk": rows["chunk"], "entry": [0, *states[:-1]], "exit": states})
 
-    traced = parts.select("doc_id", "chunk", "entries", "exits", "weights").groupBy("doc_id").applyInPandas(trace, "doc_id long, chunk int, entry int, exit int")
+    traced = parts.select("row", "chunk", "entries", "exits", "weights").groupBy("row").applyInPandas(trace, "row long, chunk int, entry int, exit int")
 
     @F.pandas_udf("array<int>")
     def between(context: pd.Series, entries: pd.Series, exits: pd.Series, entry: pd.Series, exit_: pd.Series) -> pd.Series:
@@ -175,7 +178,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
             out.append(codec.encode(text[ins[2 * i + 1] : outs[2 * j + 1]]))
         return pd.Series(out, dtype=object)
 
-    joined = parts.join(traced, ["doc_id", "chunk"]).select("doc_id", "chunk", between("context", "entries", "exits", "entry", "exit").alias("ids"))
+    joined = parts.join(traced, ["row", "chunk"]).select("doc_id", "chunk", between("context", "entries", "exits", "entry", "exit").alias("ids"))
     return short.select("doc_id", F.lit(0).alias("chunk"), encode("text").alias("ids")).unionByName(joined)
 
 

@@ -180,3 +180,11 @@ def test_neighbours_reach_recall(spark):
         hits += len(set(best) & set(own["vec_id"]))
         assert own["score"].to_numpy() == pytest.approx(scores[own["vec_id"]])
     assert found["query_id"].nunique() == 45 and hits >= 0.9 * 450
+
+
+def test_long_rows_are_kept_whatever_their_id(spark):
+    texts = [_prose(i, 40) for i in range(4)]
+    docs = spark.createDataFrame(list(zip([None, None, 7, 7], texts)), "doc_id long, text string")
+    rows = pieces.decode_documents(pieces.encode_documents(docs, size=64)).toPandas()
+    assert rows["doc_id"].isna().any() and (rows["chunk"] == 0).sum() == 4
+    assert sorted("".join(rows["text"])) == sorted("".join(texts))
