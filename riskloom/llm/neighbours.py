@@ -4,7 +4,8 @@ Vectors lie in the leaves of a hierarchical k-means tree. A query walks the
 tree best branch first, using a priority queue, and so lists leaves from the
 most promising on. How many leaves to visit is calibrated: for a sample of
 queries the true neighbours are found by comparing with every vector, and
-visits widen until the recall sought is reached.
+visits widen until the recall sought is reached. A query whose leaves hold too
+few rows by then goes on to further ones.
 """
 
 from __future__ import annotations
@@ -38,14 +39,16 @@ class Tree:
     centres: np.ndarray
     children: list[list[int]]
 
-    def leaves(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, best first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def leaves(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, rows: int = 0) -> list[int]:
+        """The best ``visits`` leaves, best first, and further ones until they
+        hold ``rows`` rows by ``sizes``."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < rows):
             _, node = heapq.heappop(queue)
             own = self.children[node]
             if not own:
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
                 continue
             for child, score in zip(own, self.centres[own] @ query):
                 heapq.heappush(queue, (-float(score), child))
@@ -165,9 +168,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     sample = queries.where(drawn < max(1, CALIBRATION / max(asked, 1) * 1_000_000)).select("vec_id", "vector").toPandas()
     visits = _visits(tree, index, sample, k, recall) if len(sample) else len(tree.centres)
 
+    held = {row["leaf"]: row["count"] for row in index.groupBy("leaf").count().collect()}
+    leaf_rows = spark.sparkContext.broadcast(held)
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.leaves(query, visits) for query in _matrix(batch["vector"])] if len(batch) else []
+            found = [shared.value.leaves(query, visits, leaf_rows.value, k + 1) for query in _matrix(batch["vector"])] if len(batch) else []
             yield batch.assign(leaf=pd.Series(found, dtype=object, index=batch.index)).explode("leaf").astype({"leaf": "int64"})
 
     sizes = index.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))

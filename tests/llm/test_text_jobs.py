@@ -188,3 +188,12 @@ def test_long_rows_are_kept_whatever_their_id(spark):
     rows = pieces.decode_documents(pieces.encode_documents(docs, size=64)).toPandas()
     assert rows["doc_id"].isna().any() and (rows["chunk"] == 0).sum() == 4
     assert sorted("".join(rows["text"])) == sorted("".join(texts))
+
+
+def test_outliers_have_all_neighbours(spark):
+    """Three vectors lie far from tight clusters, in a leaf of their own."""
+    draw = np.random.default_rng(2)
+    rows = np.concatenate([draw.normal(size=(400, 8)) * 0.01 + 50 * np.eye(8)[i] for i in range(4)] + [draw.normal(size=(3, 8)) * 0.01 + 400 * np.eye(8)[6]])
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, vector array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0 or vec_id >= 1600")).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 83
