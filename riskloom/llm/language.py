@@ -25,7 +25,7 @@ from riskloom.llm.bpe import tokenizer_path
 from riskloom.session import load_table
 
 UNKNOWN = "und"
-#: Training uses about this many labelled documents of each language, each of at most TRAINING_CHARS.
+#: Training uses about this many labelled documents of each language, and at most TRAINING_CHARS of each.
 TRAINING_DOCS = 400
 TRAINING_CHARS = 20_000
 ROUNDS = 4
@@ -212,18 +212,20 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None) -> Languag
     """Learn the languages of ``labelled`` (doc_id, text, lang).
 
     Rows with a null text or language are left out. Training takes a sample
-    of about TRAINING_DOCS documents of each language.
+    of about TRAINING_DOCS documents of each language, of any length, and of
+    a long one a stretch from its middle.
     """
     vocabulary = vocabulary or tokenizer_path("piece_bpe_32k.model")
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
+    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, 0)), vocabulary)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, TRAINING_DOCS / n)]), F.col("lang"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
-    runs = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
-    words = usable.where(drawn).select("lang", runs.alias("word")).where("word <> ''")
-    words = words.withColumn("word", F.substring("word", 1, LONGEST_WORD)).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    middle = F.greatest(F.lit(0), F.floor((F.length("text") - TRAINING_CHARS) / 2)).cast("int") + 1
+    stretch = F.lower(F.substring(F.col("text"), middle, F.lit(TRAINING_CHARS)))
+    parts = F.explode(F.regexp_extract_all(stretch, F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0)))
+    words = usable.where(drawn).select("lang", parts.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     languages = sorted(counts)
     return LanguageModel(languages, fit_piece_chances(words.toPandas(), languages, vocabulary), vocabulary)
 

@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskloom.llm import chat, language, licenses, near_copies, neighbours, packing, pieces, quality, spot_signatures, token_counts
@@ -197,3 +198,12 @@ def test_outliers_have_all_neighbours(spark):
     frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, vector array<double>")
     found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0 or vec_id >= 1600")).toPandas()
     assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == 83
+
+
+def test_languages_are_learned_from_long_texts_and_words(spark):
+    """Words are invented; the second language has only long documents, the third only long words."""
+    kinds = {"xx": ("mora lanu tevi soral keda", 12), "yy": ("grint blosk trafd wunkt zerp", 5_000), "zz": ("a" * 24 + "vuhoqi" * 4, 12)}
+    rows = [(" ".join(random.Random(i).choices(kinds[k][0].split(), k=kinds[k][1])), k) for i in range(8) for k in kinds]
+    model = language.fit_languages(_docs(spark, [t for t, _ in rows], [k for _, k in rows]))
+    assert model.languages == ["xx", "yy", "zz"]
+    assert model.predict(pd.Series(["blosk zerp grint", "vuhoqi vuhoqi"]))["language"].tolist() == ["yy", "zz"]
