@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import mix, word_hashes
@@ -24,7 +24,7 @@ au aux dans de des du en est et la le les par pas pour qui que sur un une
 al con del el es las los no para por se su y
 """.split()
 CHAIN = 3
-#: A fingerprint holds all signatures up to this number, else its smallest hashes.
+#: A fingerprint, the short form to show and store, holds at most this many signatures, the smallest.
 MOST_HASHES = 256
 _ANCHORS = np.unique(np.concatenate([word_hashes(word) for word in ANCHORS]))
 
@@ -58,42 +58,41 @@ def fingerprint(text: str | None) -> str:
     return f"{len(found):x}:" + found[:MOST_HASHES].astype(">u8").tobytes().hex()
 
 
-def likeness(one: str, other: str, least: float = 0.0) -> float:
-    """Jaccard similarity of two fingerprints' signature sets, exact for sets
-    of up to MOST_HASHES and estimated beyond.
+def likeness(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
+    """Jaccard similarity of two signature sets.
 
     Pairs whose sizes rule out ``least`` are 0 without a comparison.
     """
-    if one == other:
-        return 1.0
-    (n, a), (m, b) = one.split(":"), other.split(":")
-    n, m = int(n, 16), int(m, 16)
+    n, m = len(one), len(other)
     if min(n, m) < least * max(n, m):
         return 0.0
-    a, b = (np.frombuffer(bytes.fromhex(x), ">u8") for x in (a, b))
-    joined = np.union1d(a, b)
-    if max(n, m) > MOST_HASHES:
-        joined = joined[:MOST_HASHES]
-    shared = np.intersect1d(a, b, assume_unique=True)
-    found = float(np.isin(shared, joined, assume_unique=True).sum()) / len(joined)
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    found = shared / (n + m - shared) if n + m else 1.0
     return found if found >= least else 0.0
 
 
-def add_fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of a text column; null counts as empty."""
+def add_signatures(docs: DataFrame, column: str = "text", name: str = "signatures") -> DataFrame:
+    """Add all signatures of a text column, sorted, as 8 bytes each; null counts as empty."""
 
-    @F.pandas_udf("string")
-    def prints(text: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(x) for x in text], dtype=object)
+    @F.pandas_udf("binary")
+    def find(text: pd.Series) -> pd.Series:
+        return pd.Series([spot_signatures(x).astype(">u8").tobytes() for x in text], dtype=object)
 
-    return docs.withColumn(name, prints(F.col(column).cast("string")))
+    return docs.withColumn(name, find(F.col(column).cast("string")))
+
+
+def short_form(signatures: str) -> Column:
+    """The fingerprint of a column that ``add_signatures`` made."""
+    count = F.lower(F.hex((F.octet_length(signatures) / 8).cast("long")))
+    return F.concat(count, F.lit(":"), F.lower(F.hex(F.substring(signatures, 1, 8 * MOST_HASHES))))
 
 
 def add_likeness(pairs: DataFrame, one: str, other: str, name: str, least: float = 0.0) -> DataFrame:
-    """Add how alike two fingerprint columns are; null if either is."""
+    """Add how alike two columns of signatures are; null if either is."""
 
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y, least) if x is not None and y is not None else None for x, y in zip(a, b)], dtype="float64")
+        sets = ((np.frombuffer(x, ">u8"), np.frombuffer(y, ">u8")) if x is not None and y is not None else None for x, y in zip(a, b))
+        return pd.Series([likeness(*both, least) if both else None for both in sets], dtype="float64")
 
     return pairs.withColumn(name, compare(one, other))

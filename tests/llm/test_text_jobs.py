@@ -160,7 +160,7 @@ def test_license_notices_in_longer_lines(spark):
 
 def test_spot_signatures_follow_edits():
     text = " ".join(f"the {w}" for w in _prose(5, 300).split())
-    own, half = spot_signatures.fingerprint(text), spot_signatures.fingerprint(text[: len(text) // 2])
+    own, half = spot_signatures.spot_signatures(text), spot_signatures.spot_signatures(text[: len(text) // 2])
     assert spot_signatures.likeness(own, own) == 1 and 0.3 < spot_signatures.likeness(own, half) < 0.7
     assert spot_signatures.likeness(own, half, least=0.8) == 0
     assert len({spot_signatures.fingerprint(t) for t in (None, "", "!", "?", "one word")}) == 4
@@ -207,3 +207,10 @@ def test_languages_are_learned_from_long_texts_and_words(spark):
     model = language.fit_languages(_docs(spark, [t for t, _ in rows], [k for _, k in rows]))
     assert model.languages == ["xx", "yy", "zz"]
     assert model.predict(pd.Series(["blosk zerp grint", "vuhoqi vuhoqi"]))["language"].tolist() == ["yy", "zz"]
+
+
+def test_likeness_counts_every_signature():
+    """The texts differ only in signatures that the short form leaves out."""
+    one = np.arange(1, 1001, dtype=np.uint64)
+    other = np.concatenate([one[:500], one[500:] + np.uint64(5000)])
+    assert spot_signatures.likeness(one, other) == pytest.approx(500 / 1500)
