@@ -9,7 +9,9 @@ with the same words are merged first; one document stands for all of them.
 A sketch shared by many documents isn't expanded into pairs: its documents
 are compared with a few pivots, above all the one that shares most sketches
 overall, which in a family of copies is the text they were made from. Links
-between pivots and documents then join into classes.
+between pivots and documents then join into classes. Documents that share a
+sketch but are in different classes by then are compared with each other, so
+only pairs that can't change the classes are left out.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import mix, number_repeats, shingle_hashes, word_hashes
@@ -36,6 +38,8 @@ SKETCH_SIZE = 3
 LEAST_AGREEING = 10
 #: Candidate pairs are broadcast up to this count (about 100 MB), and joined by shuffling beyond.
 MOST_SENT_PAIRS = 2_000_000
+#: Documents that share a sketch meet in blocks of about this many.
+BLOCK_ROWS = 2_048
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -102,13 +106,25 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return slim.mapInPandas(sketch, "doc_id long, content binary, size long, keys array<long>, smallest binary")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (node, pivot) of distinct texts worth comparing."""
+def _worth_comparing() -> Column:
+    """Whether a text and a pivot are near enough in size and smallest shingles."""
+    same = F.lit(0)
+    for i in range(1, SKETCHES + 1):
+        same = same + (F.substring("smallest", i, 1) == F.substring("pivot_smallest", i, 1)).cast("int")
+    return (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")) & (same >= LEAST_AGREEING)
+
+
+def _shared_sketches(texts: DataFrame) -> DataFrame:
+    """The sketches that several distinct texts have, with how much each text shares in all."""
     keyed = texts.select("node", "copies", "size", "smallest", F.explode("keys").alias("key"))
     shared = store_table(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1"), "sketch_sizes")
     live = store_table(keyed.join(shared, "key"), "sketches")
     central = live.groupBy("node").agg(F.sum("sharing").alias("central"))
-    ranked = store_table(live.join(central, "node").drop("sharing"), "ranked_sketches")
+    return store_table(live.join(central, "node").drop("sharing"), "ranked_sketches")
+
+
+def _candidates(ranked: DataFrame) -> DataFrame:
+    """Pairs (node, pivot) of distinct texts worth comparing."""
     own = [F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("smallest").alias("pivot_smallest")]
     pivots = ranked.groupBy("key").agg(
         F.max(F.struct("central", -F.col("node"), *own)).alias("most_central"),
@@ -118,14 +134,37 @@ def _candidates(texts: DataFrame) -> DataFrame:
     columns = ["pivot", "pivot_size", "pivot_smallest"]
     chosen = pivots.select("key", F.explode(F.array_distinct(F.array(*[F.struct(*[F.col(f"{p}.{c}") for c in columns]) for p in ("most_central", "most_copied", "first")]))).alias("p"))
     stored = store_table(chosen.select("key", "p.*"), "pivots")
-    same = F.lit(0)
-    for i in range(1, SKETCHES + 1):
-        same = same + (F.substring("smallest", i, 1) == F.substring("pivot_smallest", i, 1)).cast("int")
-    close = F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")
-    pairs = ranked.join(stored, "key").where((F.col("node") != F.col("pivot")) & close & (same >= LEAST_AGREEING))
+    pairs = ranked.join(stored, "key").where((F.col("node") != F.col("pivot")) & _worth_comparing())
     return pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
 
 
+def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs worth comparing that share a sketch, lie in different components and aren't in ``compared``.
+
+    In each sketch, texts outside its largest component meet all others. Both
+    sides are dealt into blocks, so a common sketch is spread over many tasks.
+    """
+    members = ranked.select("key", "node", "size", "smallest").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = store_table(members, "sketch_members")
+    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total")).where(F.col("total") > F.col("main.n"))
+    blocks = [F.ceil(n / block).cast("int").alias(name) for n, name in ((F.col("total") - F.col("main.n"), "few"), (F.col("total"), "many"))]
+    live = members.join(keys.select("key", F.col("main.component").alias("main"), *blocks), "key")
+
+    def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(own_count)).cast("int").alias(own)
+        return rows.select("*", mine, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other))
+
+    outside = dealt(live.where("component <> main"), "i", "few", "j", "many").select("key", "i", "j", "node", "size", "smallest", "component")
+    everyone = dealt(live, "j", "many", "i", "few").select(
+        "key", "i", "j", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("smallest").alias("pivot_smallest"),
+        F.col("component").alias("pivot_component"), (F.col("component") == F.col("main")).alias("inside"),
+    )
+    once = (F.col("component") != F.col("pivot_component")) & (F.col("inside") | (F.col("node") > F.col("pivot")))
+    pairs = outside.join(everyone, ["key", "i", "j"]).where(once & _worth_comparing())
+    return pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (src, dst) whose texts align well enough."""
 
@@ -161,8 +200,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("size", "keys", "smallest"), "doc_id").alias("first")
     texts = rows.groupBy("content").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), first)
     texts = store_table(texts.select("content", "node", "copies", "first.*"), "distinct_texts")
-    pairs = store_table(_candidates(texts), "candidates")
-    components = connected_components(store_table(_verified(pairs, docs), "links"))
+    ranked = _shared_sketches(texts)
+    pairs = store_table(_candidates(ranked), "candidates")
+    links = store_table(_verified(pairs, docs), "links")
+    components = connected_components(links)
+    rest = store_table(_still_apart(ranked, components, pairs), "candidates")
+    if not rest.isEmpty():
+        more = store_table(_verified(rest, docs), "links")
+        if not more.isEmpty():
+            components = connected_components(links.unionByName(more))
     named = texts.select("content", "node").join(components, "node", "left")
     classes = store_table(named.select("content", F.coalesce("component", "node").alias("class_id")), "classes")
     return rows.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")

@@ -214,3 +214,14 @@ def test_likeness_counts_every_signature():
     one = np.arange(1, 1001, dtype=np.uint64)
     other = np.concatenate([one[:500], one[500:] + np.uint64(5000)])
     assert spot_signatures.likeness(one, other) == pytest.approx(500 / 1500)
+
+
+def test_texts_still_apart_meet_in_their_sketches(spark):
+    """Sketches are made up: texts 1 to 4 are linked, 5 to 7 aren't, and 7 agrees with none."""
+    rows = [(1, i, 10, 100, bytes(20) if i < 7 else b"z" * 20, 0) for i in range(1, 8)]
+    ranked = spark.createDataFrame(rows, "key long, node long, copies long, size long, smallest binary, central long")
+    components = spark.createDataFrame([(i, 1) for i in range(1, 5)], "node long, component long")
+    compared = spark.createDataFrame([(i, 1) for i in range(2, 8)], "a long, b long")
+    for block in (2, 100):
+        found = near_copies._still_apart(ranked, components, compared, block).collect()
+        assert sorted((r["a"], r["b"]) for r in found) == [(5, 2), (5, 3), (5, 4), (6, 2), (6, 3), (6, 4), (6, 5)]
