@@ -3,18 +3,21 @@
 Articles, prepositions and similar words occur throughout running text. Each
 of them starts a spot signature: the common word with the next few content
 words after it. The set of a text's signatures survives edits elsewhere in
-the text. Two sets can only be alike if their sizes are, so fingerprints are
-compared size first.
+the text. Two sets can only be alike if their sizes are, so sets are dealt out
+by size, and similar ones are found through the rarest signatures they share.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import mix, word_hashes
+from riskloom.session import store_table
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = """
@@ -64,7 +67,7 @@ def likeness(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
     Pairs whose sizes rule out ``least`` are 0 without a comparison.
     """
     n, m = len(one), len(other)
-    if min(n, m) < least * max(n, m):
+    if min(n, m) < max(n, m) and min(n, m) / max(n, m) < least:
         return 0.0
     shared = len(np.intersect1d(one, other, assume_unique=True))
     found = shared / (n + m - shared) if n + m else 1.0
@@ -96,3 +99,36 @@ def add_likeness(pairs: DataFrame, one: str, other: str, name: str, least: float
         return pd.Series([likeness(*both, least) if both else None for both in sets], dtype="float64")
 
     return pairs.withColumn(name, compare(one, other))
+
+
+def similar_pairs(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of documents (doc_id, text) whose signature sets have a
+    Jaccard similarity of ``least`` (above 0) or more: doc_id, the larger
+    other_id, and likeness.
+
+    Sets that similar share one of their rarest signatures, if each offers
+    one more than it may lack. Equal sets are compared once for all their
+    documents. Rows with a null doc_id are left out.
+    """
+    rows = store_table(add_signatures(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")).select("doc_id", "signatures"), "signatures")
+    sets = rows.groupBy("signatures").agg(F.min("doc_id").alias("node")).withColumn("n", (F.octet_length("signatures") / 8).cast("int"))
+    sets = store_table(sets, "signature_sets")
+    each = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.substring(F.col("signatures"), i * 8 + 1, F.lit(8)))
+    spots = sets.select("node", "n", F.explode(each).alias("spot"))
+    uses = spots.groupBy("spot").agg(F.count(F.lit(1)).alias("uses"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("uses", "spot"))
+    offered = spots.join(uses, "spot").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1)
+    # sizes that can go together are in the same band or in neighbouring ones
+    band = F.floor(F.log("n") / (-math.log(least) + 1e-9))
+    offered = store_table(offered.where("uses > 1").select("spot", "node", "n", band.alias("band")), "rare_signatures")
+    larger = offered.select("spot", F.col("node").alias("other"), F.col("n").alias("m"), F.col("band").alias("other_band"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+    once = (F.col("band") < F.col("other_band")) | (F.col("node") < F.col("other"))
+    close = F.least("n", "m") / F.greatest("n", "m") >= least
+    pairs = offered.join(larger, ["spot", "band"]).where(once & close).select("node", "other").distinct()
+    both = pairs.join(sets.select("node", F.col("signatures").alias("one")), "node").join(sets.select(F.col("node").alias("other"), F.col("signatures").alias("two")), "other")
+    alike = add_likeness(both, "one", "two", "likeness", least).where(F.col("likeness") >= least).select("node", "other", "likeness")
+    alike = alike.unionByName(sets.select("node", F.col("node").alias("other"), F.lit(1.0).alias("likeness")))
+    members = store_table(rows.join(sets, "signatures").select("doc_id", "node"), "signature_members")
+    found = alike.join(members, "node").join(members.toDF("other_id", "other"), "other")
+    found = found.where((F.col("node") != F.col("other")) | (F.col("doc_id") < F.col("other_id")))
+    return found.select(F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id"), "likeness")

@@ -225,3 +225,13 @@ def test_texts_still_apart_meet_in_their_sketches(spark):
     for block in (2, 100):
         found = near_copies._still_apart(ranked, components, compared, block).collect()
         assert sorted((r["a"], r["b"]) for r in found) == [(5, 2), (5, 3), (5, 4), (6, 2), (6, 3), (6, 4), (6, 5)]
+
+
+def test_similar_signature_sets_equal_brute_force(spark):
+    base = [" ".join(f"the {w}" for w in _prose(i, 20 + 15 * i).split()) for i in range(8)]
+    texts = [*base, *[t + " the new end of it" for t in base], *[t[len(t) // 8 :] for t in base], base[3], base[3], None, ""]
+    sets = [spot_signatures.spot_signatures(t) for t in texts]
+    for least in (0.5, 0.8):
+        found = {(r["doc_id"], r["other_id"]): r["likeness"] for r in spot_signatures.similar_pairs(_docs(spark, texts), least).collect()}
+        every = {(a, b): spot_signatures.likeness(sets[a], sets[b]) for a, b in itertools.combinations(range(len(texts)), 2)}
+        assert found == {pair: value for pair, value in every.items() if value >= least} and len(found) > 8
