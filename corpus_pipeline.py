@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from riskloom.llm import language, near_copies, packing, quality
 from riskloom.session import load_table, store_table
 
-#: A document stays if its language has at least this share of the probability.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the co-trained quality classifier accepts."""
@@ -28,8 +25,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Documents whose language is recognised."""
     model = language.fit_languages(docs)
     found = language.identify_languages(docs.select(F.struct("*").alias("__row"), "text"), model)
-    known = (F.col("language") != language.UNKNOWN) & (F.col("language_score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select("__row.*")
+    return found.where("language_known").select("__row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

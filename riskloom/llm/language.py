@@ -5,7 +5,9 @@ vocabulary. A word's probability in a language is the sum over every way to
 cut it into pieces, found with the forward algorithm, so no single
 segmentation has to be right. Piece probabilities are fitted by expectation
 maximisation on labelled documents; a text goes to the language that gives
-all of its words the highest probability.
+all of its words the highest probability. Whether it is in that language at all
+shows in the mean log probability of its words, which labelled documents of the
+language rarely fall short of.
 """
 
 from __future__ import annotations
@@ -110,6 +112,8 @@ class LanguageModel:
     languages: list[str]
     chances: np.ndarray
     vocabulary: str
+    #: Per language, the median document's mean log probability of a letter run, and that of one in a hundred from below.
+    levels: np.ndarray | None = None
     _known: dict[str, int] = field(default_factory=dict, repr=False)
     _scores: list[np.ndarray] = field(default_factory=list, repr=False)
 
@@ -155,8 +159,10 @@ class LanguageModel:
         return totals
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """``language`` and ``score``, the language's share of the total probability."""
-        languages, scores = [], []
+        """``language``, ``score``, the language's share of the total
+        probability, and ``known``, whether the text is as probable as the
+        language's documents are."""
+        languages, scores, known = [], [], []
         texts = texts.fillna("").tolist()
         at = 0
         while at < len(texts):  # a block holds a bounded amount of text, or one document
@@ -169,13 +175,22 @@ class LanguageModel:
                 if not runs:
                     languages.append(UNKNOWN)
                     scores.append(0.0)
+                    known.append(False)
                     continue
                 own = np.array(own)
                 shares = np.exp(own - own.max())
                 languages.append(self.languages[int(own.argmax())])
                 scores.append(float(1 / shares.sum()))
+                known.append(bool(own.max() / runs >= self._level(int(own.argmax()), runs)))
             at = upto
-        return pd.DataFrame({"language": languages, "score": scores})
+        return pd.DataFrame({"language": languages, "score": scores, "known": known})
+
+    def _level(self, language: int, runs: float) -> float:
+        """The least mean for a text of ``runs`` letter runs; short texts vary more."""
+        if self.levels is None:
+            return -np.inf
+        median, low = self.levels[language]
+        return low - (median - low) * (0.5 + runs**-0.5) - runs**-0.5
 
 
 def fit_piece_chances(words: pd.DataFrame, languages: list[str], vocabulary: str, rounds: int = ROUNDS) -> np.ndarray:
@@ -227,22 +242,34 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None) -> Languag
     parts = F.explode(F.regexp_extract_all(stretch, F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0)))
     words = usable.where(drawn).select("lang", parts.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     languages = sorted(counts)
-    return LanguageModel(languages, fit_piece_chances(words.toPandas(), languages, vocabulary), vocabulary)
+    model = LanguageModel(languages, fit_piece_chances(words.toPandas(), languages, vocabulary), vocabulary)
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def mean(text: pd.Series, lang: pd.Series) -> pd.Series:
+        totals = shared.value.text_scores(text.tolist())
+        own = totals[np.arange(len(totals)), [1 + languages.index(name) for name in lang]]
+        return pd.Series(np.where(totals[:, 0] > 0, own / np.maximum(totals[:, 0], 1), np.nan))
+
+    means = usable.where(drawn).select("lang", mean(stretch, "lang").alias("mean")).toPandas().dropna().groupby("lang")["mean"]
+    model.levels = np.column_stack([means.quantile(q).reindex(languages, fill_value=0.0) for q in (0.5, 0.01)])
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language`` and ``language_score`` to documents with a ``text``.
+    """Add ``language``, ``language_score`` and ``language_known`` to documents with a ``text``.
 
+    ``language_known`` is false for texts that no learned language explains.
     A text that is null or has no letter is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, known boolean")
     def predict(text: pd.Series) -> pd.DataFrame:
         return shared.value.predict(text)
 
     found = docs.withColumn("__language", predict(F.col("text").cast("string")))
-    return found.withColumns({"language": F.col("__language.language"), "language_score": F.col("__language.score")}).drop("__language")
+    return found.withColumns({"language": F.col("__language.language"), "language_score": F.col("__language.score"), "language_known": F.col("__language.known")}).drop("__language")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from riskloom.llm import chat, language, licenses, near_copies, neighbours, packing, pieces, quality, spot_signatures, token_counts
 from riskloom.llm.bpe import tokenizer_path
 from riskloom.llm.bpe import token_counts as counter
@@ -227,6 +228,17 @@ def test_texts_still_apart_meet_in_their_sketches(spark):
         assert sorted((r["a"], r["b"]) for r in found) == [(5, 2), (5, 3), (5, 4), (6, 2), (6, 3), (6, 4), (6, 5)]
 
 
+def test_unlearned_languages_are_not_kept(spark):
+    """Words are invented; the last texts are in a third language and of random letters."""
+    kinds = {"xx": "mora lanu tevi soral keda", "yy": "grint blosk trafd wunkt zerp"}
+    rows = [(" ".join(random.Random(i).choices(kinds[k].split(), k=12)), k) for i in range(30) for k in kinds]
+    noise = " ".join("".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=7)) for i in range(400))
+    texts = [t for t, _ in rows] + ["mora", "quixu hyvaj ooppi " * 200, noise]
+    docs = _docs(spark, texts, [k for _, k in rows] + [None] * 3)
+    kept = corpus_pipeline.keep_known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(61))
+
+
 def test_similar_signature_sets_equal_brute_force(spark):
     base = [" ".join(f"the {w}" for w in _prose(i, 20 + 15 * i).split()) for i in range(8)]
     texts = [*base, *[t + " the new end of it" for t in base], *[t[len(t) // 8 :] for t in base], base[3], base[3], None, ""]
