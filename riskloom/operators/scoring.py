@@ -39,9 +39,10 @@ def recency_weight(age: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Colum
 def event_risk_score(severity: Column, confidence: Column, weight: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
     """round(min(cap, severity x factor x confidence x weight), 2), halves
     away from zero; null when any input is null."""
+    # these types' product has 35 digits, so Spark keeps all of them
     exact = (
-        (severity * F.lit(int(policy.severity_factor))).cast("decimal(12,0)")
-        * confidence.cast("decimal(30,17)")
+        (severity * F.lit(int(policy.severity_factor))).cast("decimal(9,0)")
+        * confidence.cast("decimal(18,17)")
         * weight.cast("decimal(6,3)")
     )
     capped = F.when(exact > F.lit(policy.score_cap), F.lit(policy.score_cap).cast("decimal(12,2)")).otherwise(exact)
@@ -151,8 +152,12 @@ def company_modal_country(mix: DataFrame) -> DataFrame:
 
 def company_profiles(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Score, band, incident count, top categories and modal country."""
-    levels = company_risk_levels(company_risk_scores(top_events(scored, policy)), policy)
-    mix = company_mix(scored)
+    return profiles_from_parts(top_events(scored, policy), company_mix(scored), policy)
+
+
+def profiles_from_parts(top: DataFrame, mix: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Profiles from each company's best events and its incident counts."""
+    levels = company_risk_levels(company_risk_scores(top), policy)
     profile = (
         levels.join(company_event_counts(mix), "company_name")
         .join(company_top_categories(mix, policy), "company_name")

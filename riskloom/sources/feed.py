@@ -52,7 +52,11 @@ def page_attempts(pages: DataFrame) -> DataFrame:
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """One row per (pull_id, page) present in the input, with the chosen
     attempt and whether the traversal loaded the page."""
-    attempts = page_attempts(pages)
+    return attempt_outcomes(page_attempts(pages))
+
+
+def attempt_outcomes(attempts: DataFrame) -> DataFrame:
+    """``page_outcomes`` of attempts whose headers were read before."""
     chosen = F.struct("attempt", "fetch_id", "fetched_at", "has_more", "total", "n_results")
     per_page = attempts.groupBy("pull_id", "page").agg(
         F.min(F.when(F.col("good"), chosen)).alias("chosen"),

@@ -31,6 +31,11 @@ def test_event_score_examples(spark):
     assert [r.event_risk_score for r in scored.orderBy("ingest_order").collect()] == [40.0, 100.0]
 
 
+def test_event_score_is_rounded_once(spark):
+    scored = scoring.scored_events(_events(spark, [("A", "financial", 5, 0.12344999999999, 1, None), ("A", "financial", 5, 0.12345, 1, None)]), AS_OF)
+    assert [r.event_risk_score for r in scored.orderBy("ingest_order").collect()] == [12.34, 12.35]
+
+
 def test_recency_buckets(spark):
     ages = [-1, 5, 7, 8, 20, 30, 31, 60]
     scored = scoring.scored_events(_events(spark, [("A", "financial", 1, 1.0, d, None) for d in ages]), AS_OF)

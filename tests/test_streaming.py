@@ -15,6 +15,7 @@ from riskloom.schemas import CSV_ROWS_TABLE, FEED_PAGES_TABLE, PROFILE_COLUMNS
 from riskloom.session import new_work_dir
 from riskloom.sources.csv_drops import CSV_RECORD_COLUMNS, csv_drop_records
 from riskloom.sources.feed import FEED_RECORD_COLUMNS, feed_page_records
+from riskloom.sources.union import raw_event_union
 from riskloom.streaming import csv_stream, feed_stream, incremental, store_merge, watermark
 from tests.conftest import data_dir
 
@@ -154,3 +155,27 @@ def test_incremental_profiles_match_batch(spark, tmp_path, chunks):
     got = updater.profiles(spark)
     want = RiskRun.from_tables(spark, tables).profiles
     assert _sorted_rows(got, PROFILE_COLUMNS) == _sorted_rows(want, PROFILE_COLUMNS)
+
+
+def test_late_first_pages_and_replayed_batches_touch_few_cells(spark):
+    """First pages and some CSV rows land last, so later pages count first and are then replaced."""
+    tables = data_dir("odd")
+    pages = spark.read.parquet(os.path.join(tables, "feed_pages.parquet"))
+    rows = spark.read.parquet(os.path.join(tables, "csv_rows.parquet"))
+    late_page = (F.col("page") == 1) & (F.col("pull_id") % 9 == 0)
+    late_row = F.col("row_no") == 7
+    updater = incremental.ProfileUpdater(new_work_dir(spark, "late_pages"))
+
+    def land(batch_id, some_pages, some_rows):
+        updater(incremental.tagged_arrivals(some_pages, some_rows), batch_id)
+
+    land(0, pages.where(~late_page), rows.where(~late_row))
+    for _ in range(2):
+        land(1, pages.where(late_page), rows.where(late_row))
+    land(2, pages.where("false"), rows.where(late_row))
+
+    want = RiskRun(raw=raw_event_union(pages, rows)).profiles
+    assert _sorted_rows(updater.profiles(spark), PROFILE_COLUMNS) == _sorted_rows(want, PROFILE_COLUMNS)
+    cells = spark.read.parquet(f"{updater.store}/cells").groupBy("batch_id").count().collect()
+    n_cells = {r["batch_id"]: r["count"] for r in cells}
+    assert 0 < n_cells[1] < n_cells[0] / 2
