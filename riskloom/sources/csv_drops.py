@@ -11,25 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schemas import RECORD_FIELDS
+from riskloom.sources.csv_files import read_csv_fields
 
 CSV_RECORD_COLUMNS = ("file_name", "row_no", "landed_at") + RECORD_FIELDS
 
-# Columns that a file may have; fields are looked for among them.
-MOST_COLUMNS = 64
-
-# Reader settings that keep values exactly as written. Header lines are read
-# as rows, because Spark would apply the first file's header to all files.
-CSV_READ_OPTIONS = {
-    "header": "false",
-    "multiLine": "true",
-    "escape": '"',
-    "quote": '"',
-    "inferSchema": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
 
 def csv_drop_records(csv_rows: DataFrame) -> DataFrame:
     """One row per distinct (file_name, row_no), values as stored.
@@ -44,25 +29,8 @@ def csv_drop_records(csv_rows: DataFrame) -> DataFrame:
 def read_csv_drop_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV drop files (header line, every value text) into drop rows.
 
-    Fields bind by each file's own header; a field missing from it reads as
-    null. row_no numbers the records of each file from 1 in file order:
-    multi-line CSV files are never split, so each file is read in order by
-    one task and a per-file offset turns the running row id into a number.
-    landed_at is the file's modification time.
+    row_no numbers the records of each file from 1 in file order, and landed_at
+    is the file's modification time.
     """
-    columns = [f"c{i}" for i in range(MOST_COLUMNS)]
-    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**CSV_READ_OPTIONS).csv(path)
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_line"),
-        F.array(*columns).alias("_values"),
-    )
-    headers = lines.groupBy("file_name").agg(F.min("_line").alias("_first"), F.min_by("_values", "_line").alias("_header"))
-    rows = lines.join(headers, "file_name").where(F.col("_line") > F.col("_first"))
-    return rows.select(
-        "file_name",
-        (F.col("_line") - F.col("_first")).cast("int").alias("row_no"),
-        "landed_at",
-        *[F.get("_values", (F.array_position("_header", f) - 1).cast("int")).alias(f) for f in RECORD_FIELDS],
-    )
+    records = read_csv_fields(spark, path, RECORD_FIELDS)
+    return records.select(F.col("file_path").alias("file_name"), F.col("record_no").cast("int").alias("row_no"), "landed_at", *RECORD_FIELDS)
