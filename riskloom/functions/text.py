@@ -93,6 +93,11 @@ def _is_null_token(s: Column) -> Column:
     return (s == "") | F.lower(s).isin(*NULL_TOKENS)
 
 
+def country_lookup_key(c) -> Column:
+    """Country text as the alias list spells it: squished, lower case, no dots or spaces."""
+    return F.translate(F.lower(squish(c)), ". ", "")
+
+
 def country_from_squished(s, aliases: dict | None = None) -> Column:
     """Country of already squished text: null tokens to null, aliases to a
     name, else title case."""

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import cleaning, history, reports, resolution, scoring
+from riskloom.operators import aliases, cleaning, history, reports, resolution, scoring
 from riskloom.plans.pipeline import RiskRun
 from riskloom.session import load_table
 from riskloom.sources import csv_drops, exports, feed
@@ -80,6 +80,10 @@ def standardize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.standardize_categories(_raw(spark, tables_dir))
 
 
+def alias_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aliases.alias_proposals(_raw(spark, tables_dir))
+
+
 def standardize_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.standardize_countries(_raw(spark, tables_dir))
 
