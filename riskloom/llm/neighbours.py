@@ -6,6 +6,9 @@ most promising on. How many leaves to visit is calibrated: for a sample of
 queries the true neighbours are found by comparing with every vector, and
 visits widen until the recall sought is reached. A query whose leaves hold too
 few rows by then goes on to further ones.
+
+The first leaves give each query enough neighbours for a floor. Further leaves
+return only rows that reach it, which leaves out none of the best.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ NEIGHBOURS = 20
 TRAINING_VECTORS = 100_000
 CALIBRATION = 200
 RECALL = 0.97
-LEAF_ROWS = 400
+LEAF_ROWS = 4_096
 BRANCHES = 8
 #: Rows of a leaf that one task compares at once.
 BLOCK_ROWS = 4_096
@@ -174,13 +177,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shared.value.leaves(query, visits, leaf_rows.value, k + 1) for query in _matrix(batch["vector"])] if len(batch) else []
-            yield batch.assign(leaf=pd.Series(found, dtype=object, index=batch.index)).explode("leaf").astype({"leaf": "int64"})
+            walked = batch.assign(leaf=pd.Series(found, dtype=object, index=batch.index)).explode("leaf").astype({"leaf": "int64"})
+            rows = walked["leaf"].map(leaf_rows.value)
+            yield walked.assign(first=rows.groupby(walked["vec_id"]).cumsum() - rows <= k)
 
     sizes = index.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     sizes = store_table(sizes, "leaf_sizes")
     members = index.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
-    walked = queries.select("vec_id", "vector").mapInPandas(walk, "vec_id long, vector array<double>, leaf long")
+    walked = queries.select("vec_id", "vector").mapInPandas(walk, "vec_id long, vector array<double>, leaf long, first boolean")
     visiting = walked.join(sizes, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    visiting = store_table(visiting, "visits")
 
     def compare(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         ids, found = rows["vec_id"].to_numpy(), []
@@ -188,14 +194,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
             stored = _matrix(rows["vector"]).T
             for at in range(0, len(asking), 512):
                 part = asking.iloc[at : at + 512]
-                for query, own in zip(part["vec_id"], _matrix(part["vector"]) @ stored):
-                    own[ids == query] = -np.inf
-                    found += [(query, ids[i], own[i]) for i in _best(ids, own, k) if own[i] > -np.inf]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    near = visiting.groupBy("leaf", "block").cogroup(members.groupBy("leaf", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
-    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                names, scores = part["vec_id"].to_numpy(), _matrix(part["vector"]) @ stored
+                scores[names[:, None] == ids[None, :]] = -np.inf
+                least = part["floor"].to_numpy()
+                if len(ids) > k:
+                    least = np.maximum(least, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
+                query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                found.append(pd.DataFrame({"query_id": names[query], "vec_id": ids[row], "score": scores[query, row]}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+
+    def compared(asking: DataFrame) -> DataFrame:
+        both = asking.groupBy("leaf", "block").cogroup(members.groupBy("leaf", "block"))
+        return both.applyInPandas(compare, "query_id long, vec_id long, score double")
+
+    def ranked(near: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    nearest = store_table(ranked(compared(visiting.where("first").withColumn("floor", F.lit(-np.inf)))), "first_neighbours")
+    floors = nearest.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    further = visiting.where("NOT first").join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-np.inf)))
+    return ranked(nearest.drop("rank").unionByName(compared(further)))
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
