@@ -33,11 +33,8 @@ SIMILARITY = 0.8
 SKETCHES = 20
 #: Shingles in each sketch.
 SKETCH_SIZE = 3
-#: Sketches whose smallest shingle must agree before two texts are compared; at
-#: the similarity sought, fewer agree in about 1 of 2,000 pairs.
-LEAST_AGREEING = 10
-#: Candidate pairs are broadcast up to this count (about 100 MB), and joined by shuffling beyond.
-MOST_SENT_PAIRS = 2_000_000
+#: 64-bit words in a text's parity bitmap, which rules pairs out before their texts are read.
+PARITY_WORDS = 8
 #: Documents that share a sketch meet in blocks of about this many.
 BLOCK_ROWS = 2_048
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -49,20 +46,30 @@ def shingle_sequence(text: str | None) -> np.ndarray:
     return number_repeats(shingle_hashes(word_hashes(text), SHINGLE_WORDS))
 
 
-def order_sketches(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The sketches of a text and one byte of each one's smallest shingle."""
+def order_sketches(shingles: np.ndarray) -> np.ndarray:
+    """The sketches of a text."""
     chosen = np.zeros((SKETCHES, min(SKETCH_SIZE, len(shingles))), np.int64)
     for number, order in enumerate(_ORDERS):
         ranked = shingles * order
         for place in range(chosen.shape[1]):
             chosen[number, place] = ranked.argmin()
             ranked[chosen[number, place]] = _LAST
-    smallest = shingles[chosen[:, 0]].astype(np.uint8)
     chosen.sort(axis=1)
     keys = _ORDERS
     for at in chosen.T:
         keys = mix(keys * _ORDERS + shingles[at])
-    return keys, smallest.tobytes()
+    return keys
+
+
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on each place.
+
+    Two texts' bitmaps differ in at most as many bits as there are shingles that
+    only one of the texts has.
+    """
+    places = (shingles >> np.uint64(20)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -98,40 +105,46 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 words = word_hashes(text)
                 content = hashlib.blake2b(words.tobytes() if len(words) else b"text" + (text or "").encode(), digest_size=16).digest()
                 shingles = number_repeats(shingle_hashes(words, SHINGLE_WORDS))
-                keys, smallest = order_sketches(shingles) if len(shingles) else (np.zeros(0, np.uint64), b"")
-                rows.append((doc_id, content, len(shingles), keys.view(np.int64), smallest))
-            yield pd.DataFrame(rows, columns=["doc_id", "content", "size", "keys", "smallest"]).astype({"doc_id": "Int64"})
+                keys = order_sketches(shingles) if len(shingles) else np.zeros(0, np.uint64)
+                rows.append((doc_id, content, len(shingles), keys.view(np.int64), parity_bitmap(shingles)))
+            yield pd.DataFrame(rows, columns=["doc_id", "content", "size", "keys", "parity"]).astype({"doc_id": "Int64"})
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return slim.mapInPandas(sketch, "doc_id long, content binary, size long, keys array<long>, smallest binary")
+    return slim.mapInPandas(sketch, "doc_id long, content binary, size long, keys array<long>, parity array<long>")
 
 
 def _worth_comparing() -> Column:
-    """Whether a text and a pivot are near enough in size and smallest shingles."""
-    same = F.lit(0)
-    for i in range(1, SKETCHES + 1):
-        same = same + (F.substring("smallest", i, 1) == F.substring("pivot_smallest", i, 1)).cast("int")
-    return (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")) & (same >= LEAST_AGREEING)
+    """Whether a text and a pivot can be similar enough, by their sizes and parity bitmaps.
+
+    At similarity s, texts of a and b shingles have at most (a + b)(1 - s)/(1 + s)
+    that only one of them has. So no similar pair is left out.
+    """
+    differing = F.lit(0)
+    for i in range(PARITY_WORDS):
+        differing = differing + F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i]))
+    most = (F.col("size") + F.col("pivot_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")) & (differing <= most)
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
     """The sketches that several distinct texts have, with how much each text shares in all."""
-    keyed = texts.select("node", "copies", "size", "smallest", F.explode("keys").alias("key"))
+    keyed = texts.select("node", F.explode("keys").alias("key"))
     shared = store_table(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1"), "sketch_sizes")
     live = store_table(keyed.join(shared, "key"), "sketches")
     central = live.groupBy("node").agg(F.sum("sharing").alias("central"))
-    return store_table(live.join(central, "node").drop("sharing"), "ranked_sketches")
+    described = texts.select("node", "copies", "size", "parity").join(central, "node")
+    return store_table(live.drop("sharing").join(described, "node"), "ranked_sketches")
 
 
 def _candidates(ranked: DataFrame) -> DataFrame:
     """Pairs (node, pivot) of distinct texts worth comparing."""
-    own = [F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("smallest").alias("pivot_smallest")]
+    own = [F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("parity").alias("pivot_parity")]
     pivots = ranked.groupBy("key").agg(
         F.max(F.struct("central", -F.col("node"), *own)).alias("most_central"),
         F.max(F.struct("copies", -F.col("node"), *own)).alias("most_copied"),
         F.min(F.struct(*own)).alias("first"),
     )
-    columns = ["pivot", "pivot_size", "pivot_smallest"]
+    columns = ["pivot", "pivot_size", "pivot_parity"]
     chosen = pivots.select("key", F.explode(F.array_distinct(F.array(*[F.struct(*[F.col(f"{p}.{c}") for c in columns]) for p in ("most_central", "most_copied", "first")]))).alias("p"))
     stored = store_table(chosen.select("key", "p.*"), "pivots")
     pairs = ranked.join(stored, "key").where((F.col("node") != F.col("pivot")) & _worth_comparing())
@@ -144,7 +157,7 @@ def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame,
     In each sketch, texts outside its largest component meet all others. Both
     sides are dealt into blocks, so a common sketch is spread over many tasks.
     """
-    members = ranked.select("key", "node", "size", "smallest").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = ranked.select("key", "node", "size", "parity").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = store_table(members, "sketch_members")
     parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total")).where(F.col("total") > F.col("main.n"))
@@ -155,9 +168,9 @@ def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame,
         mine = F.pmod(F.xxhash64("node"), F.col(own_count)).cast("int").alias(own)
         return rows.select("*", mine, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other))
 
-    outside = dealt(live.where("component <> main"), "i", "few", "j", "many").select("key", "i", "j", "node", "size", "smallest", "component")
+    outside = dealt(live.where("component <> main"), "i", "few", "j", "many").select("key", "i", "j", "node", "size", "parity", "component")
     everyone = dealt(live, "j", "many", "i", "few").select(
-        "key", "i", "j", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("smallest").alias("pivot_smallest"),
+        "key", "i", "j", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("parity").alias("pivot_parity"),
         F.col("component").alias("pivot_component"), (F.col("component") == F.col("main")).alias("inside"),
     )
     once = (F.col("component") != F.col("pivot_component")) & (F.col("inside") | (F.col("node") > F.col("pivot")))
@@ -180,10 +193,9 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(kept, columns=["src", "dst"], dtype="int64")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    # pairs are two numbers each: up to a checked count they go to the texts, so only texts to compare are shuffled
-    sent = F.broadcast if pairs.count() <= MOST_SENT_PAIRS else (lambda table: table)
-    first = texts.toDF("a", "text_a").join(sent(pairs), "a")
-    second = texts.toDF("b", "text_b").join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    # pairs are two numbers each; while their table is small, Spark sends them to the texts and shuffles only texts to compare
+    first = texts.toDF("a", "text_a").join(pairs, "a")
+    second = texts.toDF("b", "text_b").join(pairs.select("b").distinct(), "b", "left_semi")
     return first.join(second, "b").mapInPandas(compare, "src long, dst long")
 
 
@@ -197,7 +209,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     rows = store_table(_sketched(docs), "order_sketches")
-    first = F.min_by(F.struct("size", "keys", "smallest"), "doc_id").alias("first")
+    first = F.min_by(F.struct("size", "keys", "parity"), "doc_id").alias("first")
     texts = rows.groupBy("content").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), first)
     texts = store_table(texts.select("content", "node", "copies", "first.*"), "distinct_texts")
     ranked = _shared_sketches(texts)

@@ -219,8 +219,8 @@ def test_likeness_counts_every_signature():
 
 def test_texts_still_apart_meet_in_their_sketches(spark):
     """Sketches are made up: texts 1 to 4 are linked, 5 to 7 aren't, and 7 agrees with none."""
-    rows = [(1, i, 10, 100, bytes(20) if i < 7 else b"z" * 20, 0) for i in range(1, 8)]
-    ranked = spark.createDataFrame(rows, "key long, node long, copies long, size long, smallest binary, central long")
+    rows = [(1, i, 10, 100, [0 if i < 7 else -1] * near_copies.PARITY_WORDS, 0) for i in range(1, 8)]
+    ranked = spark.createDataFrame(rows, "key long, node long, copies long, size long, parity array<long>, central long")
     components = spark.createDataFrame([(i, 1) for i in range(1, 5)], "node long, component long")
     compared = spark.createDataFrame([(i, 1) for i in range(2, 8)], "a long, b long")
     for block in (2, 100):
@@ -228,6 +228,32 @@ def test_texts_still_apart_meet_in_their_sketches(spark):
         assert sorted((r["a"], r["b"]) for r in found) == [(5, 2), (5, 3), (5, 4), (6, 2), (6, 3), (6, 4), (6, 5)]
 
 
+def test_parity_bitmaps_never_differ_more_than_the_texts():
+    draw = np.random.default_rng(3)
+    for size in (1, 30, 700, 5000):
+        shingles = draw.integers(0, 2**63, 2 * size).astype(np.uint64)
+        for shared in (0, size // 2, size):
+            one, two = shingles[:size], shingles[size - shared : 2 * size - shared]
+            bits = near_copies.parity_bitmap(one) ^ near_copies.parity_bitmap(two)
+            assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= 2 * (size - shared)
+
+
+def test_special_strings_count_only_as_written():
+    path = tokenizer_path("word_bpe_49k.json")
+    tokens = word_tokens(path)
+    for text in ("a <|endoftext|> b", "a <|ENDOFTEXT|> b", "A<|EndOfText|>B Word", "<|x|> Ab<|startoftext|>"):
+        assert np.frombuffer(tokens.ids(text), "<u4").tolist() == tokens.library.encode(text, add_special_tokens=False).ids
+
+
+def test_numerals_are_no_letters_and_no_labels_reject_nothing(spark):
+    texts = ["½ ²", "①", None, "", "words of a text"]
+    model = language.fit_languages(_docs(spark, ["some words here", "einige Worte hier"], ["en", "de"]))
+    found = language.identify_languages(_docs(spark, texts), model).orderBy("doc_id").collect()
+    assert [(r["language"], r["language_score"]) for r in found[:4]] == [("und", 0.0)] * 4 and found[4]["language"] != "und"
+    docs = _docs(spark, texts)
+    assert corpus_pipeline.keep_known_language(spark, docs, "").count() == len(texts)
+
+
 def test_unlearned_languages_are_not_kept(spark):
     """Words are invented; the last texts are in a third language and of random letters."""
     kinds = {"xx": "mora lanu tevi soral keda", "yy": "grint blosk trafd wunkt zerp"}
