@@ -83,7 +83,7 @@ class WordTokens:
         """Little-endian unsigned 32-bit ids of ``text``; nothing for null."""
         if not text:
             return b""
-        if text.isascii():
+        if text.isascii() and "<|" not in text:  # special strings count only as they are written
             text = text.lower()
         control = re.search("[\x1c-\x1f]", text)  # str.split takes these for white space, the vocabulary doesn't
         words = filter(None, re.split(f"[{_SPACES}]+", text)) if control else text.split()

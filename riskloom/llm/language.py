@@ -13,12 +13,12 @@ language rarely fall short of.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ ROUNDS = 4
 #: Longer letter runs are scored in parts of this many letters.
 LONGEST_WORD = 24
 _CACHE_WORDS = 500_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _START = 0x2581  # the vocabulary's mark for the start of a word
 
@@ -161,7 +161,9 @@ class LanguageModel:
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``language``, ``score``, the language's share of the total
         probability, and ``known``, whether the text is as probable as the
-        language's documents are."""
+        language's documents are. A model without languages rejects nothing."""
+        if not self.languages:
+            return pd.DataFrame({"language": UNKNOWN, "score": 0.0, "known": True}, index=range(len(texts)))
         languages, scores, known = [], [], []
         texts = texts.fillna("").tolist()
         at = 0
@@ -170,7 +172,7 @@ class LanguageModel:
             while upto < len(texts) and (upto == at or size + len(texts[upto]) < 2_000_000):
                 size += len(texts[upto])
                 upto += 1
-            totals = self.text_scores(texts[at:upto]) if self.languages else np.zeros((upto - at, 1))
+            totals = self.text_scores(texts[at:upto])
             for runs, *own in totals:
                 if not runs:
                     languages.append(UNKNOWN)
@@ -260,7 +262,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language``, ``language_score`` and ``language_known`` to documents with a ``text``.
 
     ``language_known`` is false for texts that no learned language explains.
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. If no language
+    was learned, every text is ``und`` and counts as known.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

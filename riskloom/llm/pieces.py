@@ -138,7 +138,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
     @F.pandas_udf("array<int>")
     def encode(text: pd.Series) -> pd.Series:
         library = piece_codec(path).library
-        return pd.Series([library.encode(x) for x in text], dtype=object)
+        return pd.Series([np.array(library.encode(x), np.int32) for x in text], dtype=object)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(path)
@@ -175,7 +175,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
     def between(context: pd.Series, entries: pd.Series, exits: pd.Series, entry: pd.Series, exit_: pd.Series) -> pd.Series:
         codec, out = piece_codec(path), []
         for text, ins, outs, i, j in zip(context, entries, exits, entry, exit_):
-            out.append(codec.encode(text[ins[2 * i + 1] : outs[2 * j + 1]]))
+            out.append(np.array(codec.encode(text[ins[2 * i + 1] : outs[2 * j + 1]]), np.int32))
         return pd.Series(out, dtype=object)
 
     joined = parts.join(traced, ["row", "chunk"]).select("doc_id", "chunk", between("context", "entries", "exits", "entry", "exit").alias("ids"))

@@ -27,8 +27,6 @@ au aux dans de des du en est et la le les par pas pour qui que sur un une
 al con del el es las los no para por se su y
 """.split()
 CHAIN = 3
-#: A fingerprint, the short form to show and store, holds at most this many signatures, the smallest.
-MOST_HASHES = 256
 _ANCHORS = np.unique(np.concatenate([word_hashes(word) for word in ANCHORS]))
 
 
@@ -56,9 +54,8 @@ def spot_signatures(text: str | None) -> np.ndarray:
 
 
 def fingerprint(text: str | None) -> str:
-    """The number of signatures and their smallest hashes, in hexadecimal."""
-    found = spot_signatures(text)
-    return f"{len(found):x}:" + found[:MOST_HASHES].astype(">u8").tobytes().hex()
+    """All signatures of a text in hexadecimal: equal exactly if the sets are."""
+    return spot_signatures(text).astype(">u8").tobytes().hex()
 
 
 def likeness(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
@@ -84,10 +81,9 @@ def add_signatures(docs: DataFrame, column: str = "text", name: str = "signature
     return docs.withColumn(name, find(F.col(column).cast("string")))
 
 
-def short_form(signatures: str) -> Column:
+def readable(signatures: str) -> Column:
     """The fingerprint of a column that ``add_signatures`` made."""
-    count = F.lower(F.hex((F.octet_length(signatures) / 8).cast("long")))
-    return F.concat(count, F.lit(":"), F.lower(F.hex(F.substring(signatures, 1, 8 * MOST_HASHES))))
+    return F.lower(F.hex(signatures))
 
 
 def add_likeness(pairs: DataFrame, one: str, other: str, name: str, least: float = 0.0) -> DataFrame:
