@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import slices
 from riskloom.session import load_table
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -24,17 +25,6 @@ PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 _WORD = rb"[^\x20\x09-\x0D]+"
 # A byte that UTF-8 never uses; it is set after each word to split there.
 _CUT = b"\xff"
-# Text handled at a time within an Arrow batch; a longer text is handled alone.
-_BLOCK_BYTES = 8 << 20
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch that hold about ``_BLOCK_BYTES`` of text each."""
-    size = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
-    edges = np.flatnonzero(np.diff(size // _BLOCK_BYTES)) + 1
-    starts = [0, *edges.tolist()]
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
 
 
 def _join_units(units: pa.Array, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -78,9 +68,7 @@ def _rearrange(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _rearrange_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield from map(_rearrange, _blocks(batch))
+    yield from map(_rearrange, slices(batches, "text"))
 
 
 def fill_in_middle(docs: DataFrame, seed: str = "42", percent: int = 50, suffix_first_percent: int = 80) -> DataFrame:

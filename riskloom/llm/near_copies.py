@@ -10,14 +10,16 @@ A sketch shared by many documents isn't expanded into pairs: its documents
 are compared with a few pivots, above all the one that shares most sketches
 overall, which in a family of copies is the text they were made from. Links
 between pivots and documents then join into classes. Documents that share a
-sketch but are in different classes by then are compared with each other, so
-only pairs that can't change the classes are left out.
+sketch but are in different classes by then are compared with further pivots,
+and what is still apart after that with each other, so only pairs that can't
+change the classes are left out.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,9 @@ SKETCHES = 20
 #: Shingles in each sketch.
 SKETCH_SIZE = 3
 #: 64-bit words in a text's parity bitmap, which rules pairs out before their texts are read.
-PARITY_WORDS = 8
+PARITY_WORDS = 32
+#: Times that documents still apart are compared with new pivots before all of them meet.
+PIVOT_ROUNDS = 1
 #: Documents that share a sketch meet in blocks of about this many.
 BLOCK_ROWS = 2_048
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -119,11 +123,15 @@ def _worth_comparing() -> Column:
     At similarity s, texts of a and b shingles have at most (a + b)(1 - s)/(1 + s)
     that only one of them has. So no similar pair is left out.
     """
-    differing = F.lit(0)
-    for i in range(PARITY_WORDS):
-        differing = differing + F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i]))
+
+    def differing(words: int) -> Column:
+        bits = [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(words)]
+        return reduce(Column.__add__, bits)
+
     most = (F.col("size") + F.col("pivot_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-    return (F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")) & (differing <= most)
+    near_size = F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")
+    # a quarter of the bitmap rules out most pairs
+    return near_size & (differing(PARITY_WORDS // 4) <= most) & (differing(PARITY_WORDS) <= most)
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
@@ -151,14 +159,29 @@ def _candidates(ranked: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
 
 
+def _in_components(ranked: DataFrame, components: DataFrame) -> DataFrame:
+    members = ranked.select("key", "node", "size", "parity").join(components, "node", "left")
+    return members.withColumn("component", F.coalesce("component", "node"))
+
+
+def _drawn_candidates(ranked: DataFrame, components: DataFrame, number: int) -> DataFrame:
+    """Pairs worth comparing of texts in different components, one of each drawn as pivot of a sketch they share."""
+    members = store_table(_in_components(ranked, components), "sketch_members")
+    own = F.struct(*[F.col(c).alias(f"pivot_{c}") for c in ("node", "size", "parity", "component")])
+    draws = [F.min_by(own, F.xxhash64("node", F.lit(3 * number + i))) for i in range(3)]
+    spread = members.groupBy("key").agg(F.array(*draws).alias("pivots"), (F.min("component") < F.max("component")).alias("several"))
+    pivots = store_table(spread.where("several").select("key", F.inline(F.array_distinct("pivots"))), "pivots")
+    pairs = members.join(pivots, "key").where((F.col("component") != F.col("pivot_component")) & _worth_comparing())
+    return pairs.select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct()
+
+
 def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
     """Pairs worth comparing that share a sketch, lie in different components and aren't in ``compared``.
 
     In each sketch, texts outside its largest component meet all others. Both
     sides are dealt into blocks, so a common sketch is spread over many tasks.
     """
-    members = ranked.select("key", "node", "size", "parity").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = store_table(members, "sketch_members")
+    members = store_table(_in_components(ranked, components), "sketch_members")
     parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total")).where(F.col("total") > F.col("main.n"))
     blocks = [F.ceil(n / block).cast("int").alias(name) for n, name in ((F.col("total") - F.col("main.n"), "few"), (F.col("total"), "many"))]
@@ -216,11 +239,17 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     pairs = store_table(_candidates(ranked), "candidates")
     links = store_table(_verified(pairs, docs), "links")
     components = connected_components(links)
-    rest = store_table(_still_apart(ranked, components, pairs), "candidates")
-    if not rest.isEmpty():
-        more = store_table(_verified(rest, docs), "links")
+    for number in range(PIVOT_ROUNDS + 1):
+        last = number == PIVOT_ROUNDS
+        found = _still_apart(ranked, components, pairs) if last else _drawn_candidates(ranked, components, number).join(pairs, ["a", "b"], "left_anti")
+        found = store_table(found, "candidates")
+        if found.isEmpty():
+            continue
+        pairs = pairs.unionByName(found)
+        more = store_table(_verified(found, docs), "links")
         if not more.isEmpty():
-            components = connected_components(links.unionByName(more))
+            known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+            components = connected_components(known.unionByName(more))
     named = texts.select("content", "node").join(components, "node", "left")
     classes = store_table(named.select("content", F.coalesce("component", "node").alias("class_id")), "classes")
     return rows.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")

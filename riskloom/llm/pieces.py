@@ -17,14 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from riskloom.llm.batches import slices
 from riskloom.llm.bpe import tokenizer_path
 from riskloom.session import load_table, store_table
 
 CHUNK_CHARS = 16_384
+# Texts and ids are worked on in small parts, since Python holds them several times over.
+_SLICE_BYTES = 2 << 20
+_ENCODED = "doc_id long, chunk int, ids array<int>"
 _SPACE = "▁"
 
 
@@ -135,10 +141,11 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     short, long = slim.where(F.length("text") < size), slim.where(F.length("text") >= size)
 
-    @F.pandas_udf("array<int>")
-    def encode(text: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_codec(path).library
-        return pd.Series([np.array(library.encode(x), np.int32) for x in text], dtype=object)
+        for rows in slices(batches, "text", _SLICE_BYTES):
+            ids = [np.array(library.encode(text), np.int32) for text in rows["text"].to_pylist()]
+            yield _encoded(rows["doc_id"], pa.array(np.zeros(len(ids), np.int32)), ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(path)
@@ -163,36 +170,53 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, size: int =
     columns = ["row", "doc_id", "chunk", "context", "entries", "exits", "weights"]
     parts = store_table(long.withColumn("row", F.monotonically_increasing_id()).mapInPandas(cut, "row long, doc_id long, chunk int, context string, entries array<int>, exits array<int>, weights array<double>"), "chunks")
 
-    def trace(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
-        shapes = [(len(a) // 2, len(b) // 2) for a, b in zip(rows["entries"], rows["exits"])]
-        states = best_states([np.asarray(w).reshape(shape) for w, shape in zip(rows["weights"], shapes)])
-        return pd.DataFrame({"row": rows["row"], "chunk": rows["chunk"], "entry": [0, *states[:-1]], "exit": states})
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            exits = []
+            for steps in batch["steps"].to_pylist():
+                exits.append(best_states([np.reshape(step["weights"], (step["n_in"], -1)) for step in steps]))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(exits, pa.list_(pa.int32()))], names=["row", "states"])
+
+    step = F.struct("chunk", (F.size("entries") / 2).cast("int").alias("n_in"), "weights")
+    documents = parts.groupBy("row").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    traced = documents.mapInArrow(trace, "row long, states array<int>").select("row", F.posexplode("states").alias("chunk", "exit"), "states")
+    traced = traced.select("row", "chunk", F.when(F.col("chunk") == 0, 0).otherwise(F.get("states", F.col("chunk") - 1)).alias("entry"), "exit")
+
+    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_codec(path)
+        for rows in slices(batches, "context", _SLICE_BYTES):
+            columns = [rows[name].to_pylist() for name in ("context", "start", "end")]
+            ids = [np.array(codec.encode(text[start:end]), np.int32) for text, start, end in zip(*columns)]
+            yield _encoded(rows["doc_id"], rows["chunk"], ids)
 
-    traced = parts.select("row", "chunk", "entries", "exits", "weights").groupBy("row").applyInPandas(trace, "row long, chunk int, entry int, exit int")
+    start, end = F.get("entries", 2 * F.col("entry") + 1), F.get("exits", 2 * F.col("exit") + 1)
+    joined = parts.join(traced, ["row", "chunk"]).select("doc_id", "chunk", "context", start.alias("start"), end.alias("end"))
+    return short.mapInArrow(encode, _ENCODED).unionByName(joined.mapInArrow(between, _ENCODED))
 
-    @F.pandas_udf("array<int>")
-    def between(context: pd.Series, entries: pd.Series, exits: pd.Series, entry: pd.Series, exit_: pd.Series) -> pd.Series:
-        codec, out = piece_codec(path), []
-        for text, ins, outs, i, j in zip(context, entries, exits, entry, exit_):
-            out.append(np.array(codec.encode(text[ins[2 * i + 1] : outs[2 * j + 1]]), np.int32))
-        return pd.Series(out, dtype=object)
 
-    joined = parts.join(traced, ["row", "chunk"]).select("doc_id", "chunk", between("context", "entries", "exits", "entry", "exit").alias("ids"))
-    return short.select("doc_id", F.lit(0).alias("chunk"), encode("text").alias("ids")).unionByName(joined)
+def _encoded(doc_id: pa.Array, chunk: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+    offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+    return pa.RecordBatch.from_arrays([doc_id, chunk, lists], names=["doc_id", "chunk", "ids"])
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``text``, the stretch of the document that each chunk's ids stand for."""
+    """Add ``text``, the stretch of the document that each chunk's ids stand for.
+
+    A column ``text`` that is there already is an error.
+    """
+    if "text" in encoded.columns:
+        raise ValueError("encoded documents already have a column named text")
     path = vocabulary or tokenizer_path("piece_bpe_32k.model")
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series, chunk: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(path)
-        texts = [codec.decode(own) for own in ids]
-        return pd.Series([text[1:] if first == 0 else text for text, first in zip(texts, chunk)], dtype=object)
+        for rows in slices(batches, "ids", _SLICE_BYTES):
+            texts = [codec.decode(ids.values.to_numpy()) for ids in rows["ids"]]
+            texts = [text[1:] if first == 0 else text for text, first in zip(texts, rows["chunk"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, "text"])
 
-    return encoded.withColumn("text", decode("ids", "chunk"))
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
