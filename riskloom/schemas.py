@@ -19,16 +19,13 @@ RECORD_FIELDS = (
 # One raw record as served by the API: every field read as text.
 RAW_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 
-# One API response page, reduced to its records. Header fields are read as
-# text so that an odd header value never nulls the records.
-FEED_PAGE = T.StructType([T.StructField("results", T.ArrayType(RAW_RECORD))])
-
-# The same page with only what the traversal rules need.
-FEED_PAGE_HEADER = T.StructType(
+# One API response page. Header fields and elements of results are read as text,
+# so that an odd value never costs the others.
+FEED_PAGE = T.StructType(
     [
         T.StructField("total", T.StringType()),
         T.StructField("has_more", T.StringType()),
-        T.StructField("results", T.ArrayType(T.StructType([T.StructField("event_id", T.StringType())]))),
+        T.StructField("results", T.ArrayType(T.StringType())),
     ]
 )
 

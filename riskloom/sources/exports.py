@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.functions.json_text import parse_json_text
 from riskloom.schemas import RAW_RECORD, RECORD_FIELDS
 
 EXPORT_RECORD_COLUMNS = ("export_id", "file_name", "pos") + RECORD_FIELDS
@@ -35,8 +36,8 @@ def parsed_exports(exports: DataFrame) -> DataFrame:
     # One leading byte-order mark and surrounding white space are ignored.
     text = F.regexp_replace(F.col("content"), r"^\x{FEFF}", "")
     text = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    records = F.when(text.startswith("[") & text.endswith("]"), F.from_json(text, T.ArrayType(RAW_RECORD)))
-    return exports.select("export_id", "file_name", "exported_at", records.alias("records"))
+    parsed = exports.select("export_id", "file_name", "exported_at", parse_json_text(text, T.ArrayType(RAW_RECORD)).alias("records"))
+    return parsed.withColumn("records", F.when(F.forall("records", lambda r: r.isNotNull()), F.col("records")))
 
 
 def feed_export_records(exports: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.schemas import FEED_PAGE, FEED_PAGE_HEADER, RECORD_FIELDS
+from riskloom.functions.json_text import parse_json_text
+from riskloom.schemas import FEED_PAGE, RAW_RECORD, RECORD_FIELDS
 
 FEED_RECORD_COLUMNS = ("pull_id", "page", "pos", "fetched_at") + RECORD_FIELDS
 
@@ -26,7 +27,6 @@ def page_attempts(pages: DataFrame) -> DataFrame:
     Good: HTTP 200 and a body that parses as a JSON object whose
     ``results`` is an array.
     """
-    header = F.from_json(F.col("body"), FEED_PAGE_HEADER)
     parsed = pages.select(
         "fetch_id",
         "pull_id",
@@ -34,7 +34,7 @@ def page_attempts(pages: DataFrame) -> DataFrame:
         "attempt",
         "fetched_at",
         "http_status",
-        F.when((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*\z"), header).alias("h"),
+        F.when(F.col("http_status") == 200, parse_json_text(F.col("body"), FEED_PAGE)).alias("h"),
     )
     return parsed.select(
         "fetch_id",
@@ -106,10 +106,9 @@ def feed_records_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     carry along), parsed from the attempts' bodies."""
     carried = [c for c in chosen.columns if c != "fetch_id"]
     joined = chosen.join(pages.select("fetch_id", "body"), "fetch_id")
-    exploded = joined.select(
-        *carried,
-        F.posexplode(F.from_json(F.col("body"), FEED_PAGE).getField("results")).alias("pos", "r"),
-    )
+    elements = joined.select(*carried, F.posexplode(parse_json_text(F.col("body"), FEED_PAGE).getField("results")).alias("pos", "element"))
+    # an element that isn't an object has no fields
+    exploded = elements.select(*carried, "pos", F.from_json("element", RAW_RECORD).alias("r"))
     return exploded.select(
         *carried,
         F.col("pos").cast("int").alias("pos"),
