@@ -213,7 +213,7 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_companies(_run(spark, tables_dir).profiles)
+    return reports.top_companies(_run(spark, tables_dir).levels)
 
 
 def list_companies_high(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,11 +250,11 @@ def search_events_too_few_filters(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def score_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.score_statistics(_run(spark, tables_dir).profiles)
+    return reports.score_statistics(_run(spark, tables_dir).levels)
 
 
 def risk_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.risk_level_counts(_run(spark, tables_dir).profiles)
+    return reports.risk_level_counts(_run(spark, tables_dir).levels)
 
 
 def category_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,17 +98,24 @@ class RiskRun:
     def scored(self) -> DataFrame:
         return scoring.scored_events(self.survivors, self.as_of, self.policy)
 
+    @cached_property
+    def levels(self) -> DataFrame:
+        """Score and band of each company, for readers that need no more of its profile."""
+        top = scoring.top_events(self.scored, self.policy)
+        return scoring.company_risk_levels(scoring.company_risk_scores(top), self.policy)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return scoring.company_profiles(self.scored, self.policy)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ingest_summary(self.checked, self.survivors, self.rejected, self.duplicates, self.profiles)
+        companies = self.survivors.select("company_name").distinct()
+        return ingest_summary(self.checked, self.survivors, self.rejected, self.duplicates, companies)
 
 
 def ingest_summary(
-    raw: DataFrame, survivors: DataFrame, rejected: DataFrame, duplicates: DataFrame, profiles: DataFrame
+    raw: DataFrame, survivors: DataFrame, rejected: DataFrame, duplicates: DataFrame, companies: DataFrame
 ) -> DataFrame:
     """One row of run counts; valid records are counted after dedup.
 
@@ -123,7 +130,7 @@ def ingest_summary(
         (survivors, "valid_records"),
         (rejected, "rejected_records"),
         (duplicates, "duplicate_records"),
-        (profiles, "companies_processed"),
+        (companies, "companies_processed"),
     ]
     tagged = None
     for df, name in parts:

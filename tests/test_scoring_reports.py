@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import reports, scoring
+from riskloom.plans.pipeline import RiskRun
 from riskloom.schemas import COMPANY_PROFILE
 
 AS_OF = datetime(2026, 8, 3, tzinfo=timezone.utc)
@@ -156,3 +157,10 @@ def test_lookup_is_exact_ignoring_case(spark):
     queries = spark.createDataFrame([(1, "c0"), (2, " C0 "), (3, None), (4, "C0 Ltd")], "watch_id long, company_query string")
     got = {r.watch_id: r.found for r in reports.lookup_companies(profiles, queries).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_statistics_need_no_join(spark, small_tables):
+    run = RiskRun.from_tables(spark, small_tables)
+    slim, full = reports.score_statistics(run.levels), reports.score_statistics(run.profiles)
+    assert slim.collect() == full.collect()
+    assert "Join" not in slim._jdf.queryExecution().executedPlan().toString()
