@@ -58,17 +58,19 @@ class FeedRecordLoader:
         records = feed_page_records(unique).withColumn(
             "bucket", pull_bucket(self.buckets)
         )
-        # A touched bucket's records only grow, so replacing the buckets
-        # present in the new output replaces every bucket that changed.
+        # Only partitions present in the output are replaced. A page that fails late
+        # can leave a bucket without records, so each touched one gets a row without a pull.
+        marks = spark.createDataFrame([(bucket,) for bucket in touched], "bucket int")
         (
-            records.write.mode("overwrite")
+            records.unionByName(marks, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self.records_path)
         )
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.records_path).select(*FEED_RECORD_COLUMNS)
+        return spark.read.parquet(self.records_path).where(F.col("pull_id").isNotNull()).select(*FEED_RECORD_COLUMNS)
 
 
 def start_feed_ingest(attempts: DataFrame, store: str, checkpoint: str, available_now: bool = True):

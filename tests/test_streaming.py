@@ -179,3 +179,15 @@ def test_late_first_pages_and_replayed_batches_touch_few_cells(spark):
     cells = spark.read.parquet(f"{updater.store}/cells").groupBy("batch_id").count().collect()
     n_cells = {r["batch_id"]: r["count"] for r in cells}
     assert 0 < n_cells[1] < n_cells[0] / 2
+
+
+def test_first_page_that_fails_late_removes_later_pages(spark):
+    """Made-up attempts: page 2 is read before the failed page 1."""
+    loader = feed_stream.FeedRecordLoader(new_work_dir(spark, "late_failure"))
+    body = '{"results": [{"event_id": "E1"}], "has_more": false}'
+    attempts = [(2, 1, 2, 50, 1, None, 200, None, body), (1, 1, 1, 50, 1, None, 500, None, None)]
+    seen = []
+    for batch_id, attempt in enumerate(attempts):
+        loader(spark.createDataFrame([attempt], FEED_PAGES_TABLE), batch_id)
+        seen.append(loader.records(spark).count())
+    assert seen == [1, 0]
