@@ -39,6 +39,35 @@ def company_score_history(run_profiles: DataFrame, runs: DataFrame) -> DataFrame
     return _published(run_profiles, _completed(runs)).withColumn("score_change", F.round(F.col("risk_score") - earlier, 2))
 
 
+def risk_level_periods(run_profiles: DataFrame, runs: DataFrame) -> DataFrame:
+    """Since when, until when and how high each company stood in each band.
+
+    A period is an unbroken series of a company's published rows in one band.
+    Completed runs without the company don't break it. ``until_as_of`` is the
+    time of the run that started the next period, null for the latest one.
+    """
+    by_run = Window.partitionBy("company_key").orderBy("run_id")
+    level_before = F.lag("risk_level").over(by_run)
+    published = _published(run_profiles, _completed(runs)).withColumn("starts", (~F.col("risk_level").eqNullSafe(level_before)).cast("int"))
+    periods = published.withColumn("period", F.sum("starts").over(by_run)).groupBy("company_key", "period").agg(
+        F.min(F.struct("run_id", "as_of", "risk_level")).alias("first"),
+        F.max(F.struct("run_id", "company_name")).alias("last"),
+        F.count(F.lit(1)).alias("runs"),
+        F.max("risk_score").alias("peak_score"),
+    )
+    next_start = F.lead("first.as_of").over(Window.partitionBy("company_key").orderBy("period"))
+    return periods.select(
+        "company_key",
+        F.col("first.run_id").alias("from_run"),
+        F.col("first.as_of").alias("from_as_of"),
+        next_start.alias("until_as_of"),
+        "first.risk_level",
+        "last.company_name",
+        "runs",
+        "peak_score",
+    )
+
+
 def watchlist_level_changes(run_profiles: DataFrame, runs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Watched companies whose band differs between the two newest completed runs.
 

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import aliases, cleaning, history, reports, resolution, scoring
+from riskloom.operators import aliases, cleaning, history, outlook, reports, resolution, scoring, withdrawal
 from riskloom.plans.pipeline import RiskRun
 from riskloom.session import load_table
 from riskloom.sources import csv_drops, exports, feed
@@ -205,6 +205,16 @@ def level_changes_between_dates(spark: SparkSession, tables_dir: str) -> DataFra
     return scoring.level_changes(run.at(EARLIER_AS_OF).profiles, run.profiles)
 
 
+def company_score_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return outlook.company_score_outlook(run.survivors, run.as_of, run.policy)
+
+
+def source_withdrawal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return withdrawal.source_withdrawal_impact(run.validated, run.as_of, run.policy)
+
+
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).summary
 
@@ -280,6 +290,10 @@ def company_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.company_score_history(load_table(spark, tables_dir, "run_profiles"), load_table(spark, tables_dir, "runs"))
 
 
+def risk_level_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.risk_level_periods(load_table(spark, tables_dir, "run_profiles"), load_table(spark, tables_dir, "runs"))
+
+
 def watchlist_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.watchlist_level_changes(
         load_table(spark, tables_dir, "run_profiles"), load_table(spark, tables_dir, "runs"), load_table(spark, tables_dir, "watchlist")

@@ -226,6 +226,11 @@ def run(tables_dir, as_of):
             published_at=c["c_published"], country=country(c["country"]), source=optional(c["source"]),
             description=desc, incident_key="|".join([key, c["c_category"], folded_description(desc)]),
         ))
+    return dict(raw=raw, rejected=rejected, validated=valid, **resolve(valid, as_of))
+
+
+def resolve(valid, as_of):
+    """Names, survivors, scores and profiles of validated records."""
     names = defaultdict(Counter)
     first = {}
     for v in valid:
@@ -270,5 +275,4 @@ def run(tables_dir, as_of):
             top_categories=sorted(cats, key=lambda c: (-cats[c], c))[:3],
             country=min(countries, key=lambda c: (-countries[c], c.encode("utf-8"))) if countries else None,
         ))
-    return dict(raw=raw, rejected=rejected, validated=valid, canonical=canonical, survivors=survivors,
-                duplicates=duplicates, scored=scored, profiles=profiles)
+    return dict(canonical=canonical, survivors=survivors, duplicates=duplicates, scored=scored, profiles=profiles)
