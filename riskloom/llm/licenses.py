@@ -1,15 +1,13 @@
 """Find licence notices in documents and name their family.
 
-A paragraph bears a family's notice if some stretch of it, about as long as
-the notice, holds most of the notice's word pairs, or if the paragraph is a
-part of the notice. Pairs that only this family's notices use must be among
-them. Other paragraphs that grant or state a licence are of the family
-``unknown``.
-
-A multinomial logistic regression over the words and word pairs of usual
-notices, trained on notices of each family and on ordinary paragraphs with
-most weights driven to zero, gives the probability of the stretch found, and
-keeps ordinary text from counting as an unknown licence. Everything runs as
+A multinomial logistic regression over words and word pairs, trained on usual
+notices of each family and on ordinary paragraphs with most weights driven to
+zero, reads every paragraph in overlapping stretches and names the families it
+takes them for. A name counts if the text near the stretch holds most of the word
+pairs of one of the family's notices, or is a part of it, and has the pairs that
+only this family uses. Stretches that grant or state a licence without such a
+notice are of the family ``unknown``, if the regression finds them less ordinary
+than it finds ordinary paragraphs that it wasn't trained on. Everything runs as
 Spark expressions.
 """
 
@@ -34,7 +32,11 @@ UNKNOWN = "unknown"
 #: Share of a notice's word pairs, or of a shorter paragraph's, that must agree.
 LEAST_RESEMBLANCE = 0.6
 #: Every notice and licence statement has one of these in lower case.
-STEMS = ("licen", "permission", "permitted", "redistribut", "warrant", "gpl")
+STEMS = ("licen", "permission", "permitted", "redistribut", "warrant", "gpl", "public domain", "cc0", "waive")
+#: Paragraphs are read in stretches of this many words, each half over the one before.
+STRETCH = 40
+#: A family is named if it is at least this likely beside the likeliest one, since a stretch may hold two notices.
+LEAST_SHARE = 0.01
 
 #: Usual notices of each licence family, as authors write them into their files.
 NOTICES = {
@@ -61,6 +63,7 @@ NOTICES = {
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
@@ -81,15 +84,46 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-NC-4.0",
     ],
+    "LGPL": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "Released under the GNU LGPL, version 3 or later.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Lesser General Public License along with this program.",
+    ],
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Released under the GNU AGPL, version 3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ],
+    "MPL": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "CC0": [
+        "Released under CC0 1.0 Universal.",
+        "This work is dedicated to the public domain under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
 }
 
-#: Wordings that many licences share, so they speak for no family.
+#: Wordings that many licences share: they speak for no family and train the class ``unknown``.
 SHARED_WORDINGS = [
     "This project is licensed under the terms of the license in the file LICENSE.",
     "This work is released under the following license, version 1.0 or later.",
     "This program is distributed under the public license. This software is provided as is. See the license for details.",
     "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "SPDX-License-Identifier: 2.0 3.0 4.0 or later",
+    "This software is free and released into the public domain.",
 ]
 #: How a text grants or states a licence, whichever it is.
 STATEMENT = (
@@ -99,6 +133,7 @@ STATEMENT = (
     r"|\bpermission\s+(?:is|to)\b.{0,80}\bgranted\b"
     r"|\b(?:terms|conditions)\s+of\b.{0,60}\blicen[sc]e\b"
     r"|\blicen[sc]e\s+(?:agreement|grants|permits|terms)\b.{0,40}"
+    r"|\b(?:released|dedicated|placed|put)\s+(?:in|into|to)\s+the\s+public\s+domain\b"
 )
 
 _GAPS = r"[^\p{L}\p{N}]+"
@@ -153,17 +188,20 @@ class NoticeModel:
 
 
 def fit_notices(docs: DataFrame) -> NoticeModel:
-    """Train on the notices above, their halves, and a sample of paragraphs of ``docs``.
+    """Train on the notices above, parts of them, and a sample of paragraphs of ``docs``.
 
-    Paragraphs that speak of licences are kept out of the ordinary sample.
+    Paragraphs that speak of licences are kept out of the ordinary sample. A
+    quarter of it isn't trained on but sets the least probability of a notice.
     """
     spark = docs.sparkSession
-    families = [ORDINARY, *NOTICES]
+    families = [ORDINARY, *NOTICES, UNKNOWN]
     known = []
-    for label, family in enumerate(families[1:], 1):
-        for notice in NOTICES[family]:
+    for label, notices in enumerate([*NOTICES.values(), SHARED_WORDINGS], 1):
+        for notice in notices:
             words = notice.split()
             known += [(notice, label, 20.0), (" ".join(words[len(words) // 3 :]), label, 5.0)]
+            if len(words) > STRETCH // 2:
+                known.append((" ".join(words[: len(words) // 2]), label, 5.0))
     n = docs.count()
     share = min(1.0, ORDINARY_SAMPLE / 4 / max(n, 1))
     drawn = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) & (F.length("text") < 20_000))
@@ -178,14 +216,15 @@ def fit_notices(docs: DataFrame) -> NoticeModel:
     grams = store_table(words.withColumn("grams", F.array_intersect(F.concat("words", _pairs(F.col("words"))), _constant(terms))), "notices")
     dense = F.transform(_constant(terms), lambda term: F.array_contains("grams", term).cast("double"))
     # a few thousand short rows: one task spares every training step the cost of many
-    train = grams.select(F.col("label").cast("double"), "weight", array_to_vector(dense).alias("features")).coalesce(1).cache()
+    held_out = (F.col("label") == 0) & (F.pmod(F.xxhash64("text"), F.lit(4)) == 0) & (F.col("weight") == 1)
+    rows = grams.select(F.col("label").cast("double"), "weight", held_out.alias("held_out"), array_to_vector(dense).alias("features")).coalesce(1).cache()
     try:
-        fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.8, maxIter=60, weightCol="weight", standardization=False).fit(train)
+        fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.8, maxIter=60, weightCol="weight", standardization=False).fit(rows.where("NOT held_out"))
         chance = vector_to_array("probability")
-        ordinary = fitted.transform(train.where("label = 0")).select((1 - F.get(chance, F.lit(0))).alias("p"))
+        ordinary = fitted.transform(rows.where("held_out")).select((1 - F.get(chance, F.lit(0))).alias("p"))
         worst = ordinary.agg(F.max("p")).first()[0] or 0.0
     finally:
-        train.unpersist()
+        rows.unpersist()
     weights = fitted.coefficientMatrix.toArray().tolist()
     return NoticeModel(families[: len(weights)], terms, weights, fitted.interceptVector.toArray().tolist(), max(0.5, min(worst, 0.9)))
 
@@ -195,8 +234,8 @@ def _has_stem(text: Column) -> Column:
     return functools.reduce(Column.__or__, [lowered.contains(stem) for stem in STEMS])
 
 
-def _best_stretch(pairs: list[str], own: list[str]) -> Column:
-    """The stretch of column ``pairs`` most like a notice: resemblance, start and length.
+def _resemblance(pairs: list[str], own: list[str]) -> Column:
+    """How much of a notice the stretch of column ``pairs`` most like it has; null if too little.
 
     Stretches are half as long again as the notice and start every half
     notice, so one of them holds the notice wherever it stands.
@@ -209,16 +248,32 @@ def _best_stretch(pairs: list[str], own: list[str]) -> Column:
 
     def measure(start: Column) -> Column:
         part = F.slice("pairs", start + 1, F.lit(length))
-        return F.struct(F.least(share(part, pairs, n), share(part, own, alone)).alias("resemblance"), (-start).alias("start"), F.lit(length).alias("length"))
+        return F.least(share(part, pairs, n), share(part, own, alone))
 
-    # what the whole paragraph lacks no stretch of it has
+    # what the whole text lacks no stretch of it has
     possible = F.least(share(F.col("known"), pairs, n), share(F.col("known"), own, alone)) >= LEAST_RESEMBLANCE
     return F.when(possible, F.array_max(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)), F.lit(step)), measure)))
 
 
+def _with_odds(stretches: DataFrame, model: NoticeModel) -> DataFrame:
+    """Add ``odds``: how much likelier than ordinary text each family is for column ``words``."""
+    terms = _constant(model.terms)
+    known = F.array_intersect(F.concat("words", _pairs(F.col("words"))), terms)
+    scored = stretches.withColumn("at", F.transform(known, lambda term: (F.array_position(terms, term) - 1).cast("int")))
+
+    def total(row: list[float], start: float) -> Column:
+        weight = _constant([repr(w) for w in row]).cast("array<double>")
+        return F.aggregate("at", F.lit(float(start)), lambda done, i: done + F.get(weight, i))
+
+    totals = [total(row, start) for row, start in zip(model.weights, model.intercepts)]
+    scored = scored.withColumn("totals", F.array(*totals)).drop("at")
+    return scored.withColumn("odds", F.transform(F.slice("totals", 2, len(totals)), lambda t: F.exp(t - F.get("totals", F.lit(0))))).drop("totals")
+
+
 def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
     """Licence notices in documents (doc_id, text): doc_id, paragraph (line
-    number from 0), family, probability, resemblance and the paragraph.
+    number from 0), family, probability (of the family against ordinary text),
+    resemblance and the paragraph.
 
     A paragraph with notices of several families has a row for each. One that
     states a licence without any known notice is ``unknown``, resemblance 0.
@@ -228,37 +283,36 @@ def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
     every = sorted({pair for _, pairs, _ in templates for pair in pairs})
     common = sorted(set(every) - {pair for _, _, own in templates for pair in own} | {p for w in SHARED_WORDINGS for p in _notice_pairs(w)})
     lines = docs.where(_has_stem(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    found = lines.where(_has_stem(F.col("text"))).withColumn("words", _words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
-    found = found.withColumns({"known": F.array_intersect("pairs", _constant(every)), "distinctive": F.array_except("pairs", _constant(common))})
-    best = []
-    for family in NOTICES:
-        stretches = F.array_compact(F.array(*[_best_stretch(pairs, own) for name, pairs, own in templates if name == family]))
-        best.append(F.struct(F.lit(family).alias("family"), F.array_max(stretches).alias("at")))
-    confirmed = F.filter(F.array(*best), lambda b: b["at"]["resemblance"] >= LEAST_RESEMBLANCE)
-    named = F.transform(
-        confirmed,
-        lambda b: F.struct(b["family"].alias("family"), b["at"]["resemblance"].alias("resemblance"), F.slice("words", 1 - b["at"]["start"], b["at"]["length"] + 1).alias("words")),
-    )
-    found = found.select("doc_id", "paragraph", "text", named.alias("named"))
-    stated = F.regexp_extract("text", STATEMENT, 0)
-    other = F.array(F.struct(F.lit(UNKNOWN).alias("family"), F.lit(0.0).alias("resemblance"), _words(stated).alias("words")))
-    found = found.select("doc_id", "paragraph", "text", F.explode(F.when(F.size("named") > 0, F.col("named")).otherwise(other)).alias("s"))
-    found = found.select("doc_id", "paragraph", "text", "s.*").where(F.size("words") > 0)
-    terms = _constant(model.terms)
-    known = F.array_intersect(F.concat("words", _pairs(F.col("words"))), terms)
-    found = found.withColumn("known", F.transform(known, lambda term: (F.array_position(terms, term) - 1).cast("int")))
-    for i, (row, start) in enumerate(zip(model.weights, model.intercepts)):
-        weight = _constant([repr(w) for w in row]).cast("array<double>")
-        total = F.aggregate("known", F.lit(float(start)), lambda done, at: done + F.get(weight, at))
-        found = found.withColumn(f"odds_{i}", F.exp(total))
-    odds = [F.col(f"odds_{i}") for i in range(len(model.families))]
-    own = sum(odds[2:], odds[1])
-    for name, value in zip(model.families[1:], odds[1:]):
-        own = F.when(F.col("family") == name, value).otherwise(own)
-    found = found.withColumn("probability", own / sum(odds[1:], odds[0]))
-    return found.where((F.col("family") != UNKNOWN) | (F.col("probability") >= model.least)).select(
-        "doc_id", "paragraph", "family", "probability", "resemblance", "text"
-    )
+    # stored with a key of their own, since doc_id may be null or repeated
+    lines = store_table(lines.where(_has_stem(F.col("text"))).withColumn("row", F.monotonically_increasing_id()), "licence_lines")
+
+    step, all_words = STRETCH // 2, F.col("all_words")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(all_words) - step - 1, F.lit(0)), F.lit(step))
+    stretches = lines.select("row", _words(F.col("text")).alias("all_words")).withColumn("start", F.explode(starts))
+    around = F.slice(all_words, F.greatest(F.col("start") - STRETCH, F.lit(0)) + 1, F.lit(3 * STRETCH))
+    stretches = stretches.select("row", F.slice(all_words, F.col("start") + 1, F.lit(STRETCH)).alias("words"), around.alias("around"))
+    scored = _with_odds(stretches.where(_has_stem(F.array_join("words", " "))), model)
+    likeliest = F.array_max("odds")
+    named = scored.where(likeliest / (likeliest + 1) >= model.least).withColumn("pairs", _pairs(F.col("around")))
+    named = named.withColumns({"known": F.array_intersect("pairs", _constant(every)), "distinctive": F.array_except("pairs", _constant(common))})
+
+    found = []
+    for i, family in enumerate(NOTICES):
+        odds = F.get("odds", F.lit(i))
+        likely = (odds >= LEAST_SHARE * likeliest) & (odds / (odds + 1) >= model.least)
+        alike = F.greatest(F.lit(0.0), *[_resemblance(pairs, own) for name, pairs, own in templates if name == family])
+        found.append(F.when(likely, F.struct(F.lit(family).alias("family"), (odds / (odds + 1)).alias("probability"), alike.alias("resemblance"))))
+    confirmed = F.filter(F.array(*found), lambda f: f["resemblance"] >= LEAST_RESEMBLANCE)
+    unknown = F.struct(F.lit(UNKNOWN).alias("family"), (likeliest / (likeliest + 1)).alias("probability"), F.lit(0.0).alias("resemblance"))
+    notices = named.select("row", confirmed.alias("confirmed"), unknown.alias("unknown"))
+    notices = notices.select("row", F.inline(F.when(F.size("confirmed") > 0, F.col("confirmed")).otherwise(F.array("unknown"))))
+    notices = notices.groupBy("row", "family").agg(F.max("probability").alias("probability"), F.max("resemblance").alias("resemblance"))
+    own = F.collect_list(F.struct("family", "probability", "resemblance")).alias("own")
+    of_line = lines.join(notices.groupBy("row").agg(own), "row")
+    known = F.filter("own", lambda f: f["family"] != UNKNOWN)
+    stated = F.when(F.col("text").rlike(STATEMENT), F.col("own"))
+    of_line = of_line.select("doc_id", "paragraph", "text", F.inline(F.when(F.size(known) > 0, known).otherwise(stated)))
+    return of_line.select("doc_id", "paragraph", "family", "probability", "resemblance", "text")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

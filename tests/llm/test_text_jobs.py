@@ -149,6 +149,7 @@ def test_license_notices_in_longer_lines(spark):
         mit: {"MIT"},
         _prose(3, 300) + " " + mit + " " + _prose(4, 300): {"MIT"},
         "Permission is hereby granted, free of charge, to any person obtaining a copy": {"MIT"},
+        "You should have received a copy of the GNU Affero General Public License along with this program.": {"AGPL"},
         "Released under the MIT License. " + _prose(5, 40) + " Licensed under CC BY-NC 4.0.": {"MIT", "CC-BY-NC"},
         "This project is licensed under the Foo License.": {"unknown"},
         "This work is licensed under CC BY-SA 4.0.": {"unknown"},
@@ -159,6 +160,36 @@ def test_license_notices_in_longer_lines(spark):
     assert [{r["family"] for r in found if r["doc_id"] == i} for i in range(len(texts))] == list(texts.values())
 
 
+def test_held_out_notices_are_named(spark):
+    """None of these wordings is among the notices trained on; the names are made up."""
+    texts = {
+        "Copyright (c) 2019 The Quill Authors. All rights reserved. This code is licensed under the MIT license found in the root folder.": {"MIT"},
+        "Quill is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License, version 3, as published by the Free Software Foundation.": {"AGPL"},
+        "Quill is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.": {"LGPL"},
+        "Quill is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3, as published by the Free Software Foundation.": {"GPL"},
+        "All files here are licensed under the Apache License, Version 2.0, unless stated otherwise.": {"Apache"},
+        "Quill comes with a copy of the GNU Affero General Public License, which you should have received along with the program.": {"AGPL"},
+        "The source is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL"},
+        "Dual-licensed: released under the MIT License, or licensed under the Apache License, Version 2.0.": {"MIT", "Apache"},
+        "The author has waived all copyright and related or neighboring rights to this work.": {"CC0"},
+        "This is free and unencumbered software released into the public domain.": {"unknown"},
+        "The court waived the fee, and the park is in the public domain of the town.": set(),
+        "She had permission to use the boat, with or without a warrant.": set(),
+    }
+    docs = _docs(spark, list(texts))
+    found = licenses.find_notices(docs, licenses.fit_notices(_docs(spark, [_prose(i, 30) for i in range(10, 60)]))).collect()
+    assert {t: {r["family"] for r in found if r["doc_id"] == i} for i, t in enumerate(texts)} == texts
+    assert len(found) == sum(map(len, texts.values()))
+
+
+def test_notices_of_repeated_and_missing_rows(spark):
+    text = "Released under the MIT License."
+    rows = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None), (3, "")], "doc_id long, text string")
+    model = licenses.fit_notices(rows)
+    assert sorted(str(r["doc_id"]) for r in licenses.find_notices(rows, model).collect()) == ["1", "1", "None"]
+    assert licenses.find_notices(rows.where("false"), licenses.fit_notices(rows.where("false"))).collect() == []
+
+
 def test_spot_signatures_follow_edits():
     text = " ".join(f"the {w}" for w in _prose(5, 300).split())
     own, half = spot_signatures.spot_signatures(text), spot_signatures.spot_signatures(text[: len(text) // 2])
