@@ -3,7 +3,8 @@
 A run writes every output under its own ``run_<run_id>`` folder (refusing to
 touch an existing one) and appends its history row only after all writes
 succeeded, so readers that take the newest completed run never see a
-partial snapshot. A failed run records a ``failed`` row and re-raises.
+partial snapshot. A failed run records a ``failed`` row and re-raises. Starts
+are kept in a table of their own, so the history has one row per run.
 
 To avoid recomputing the pipeline for each output, the scored events are
 written first and read back; profiles, statistics and the top list are
@@ -48,19 +49,35 @@ class Snapshot:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/run_{run_id}"
 
+    @property
+    def starts_path(self) -> str:
+        return f"{self.root}/run_starts"
+
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per run: its outcome, or its start while it has none."""
-        try:
-            rows = spark.read.schema(RUN_HISTORY).parquet(self.history_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], RUN_HISTORY)
-            raise
+        rows = _read_runs(spark, self.history_path).unionByName(_read_runs(spark, self.starts_path))
         newest = F.max_by(F.struct(*RUN_HISTORY.fieldNames()), F.struct(F.col("finished_at").isNotNull(), "finished_at"))
         return rows.groupBy("run_id").agg(newest.alias("row")).select("row.*")
 
     def append_history(self, rows: DataFrame) -> None:
-        rows.select(*RUN_HISTORY.fieldNames()).coalesce(1).write.mode("append").parquet(self.history_path)
+        _append_runs(rows, self.history_path)
+
+    def append_start(self, row: DataFrame) -> None:
+        """Note that a run has begun, apart from the history of outcomes."""
+        _append_runs(row, self.starts_path)
+
+
+def _read_runs(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(RUN_HISTORY).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], RUN_HISTORY)
+        raise
+
+
+def _append_runs(rows: DataFrame, path: str) -> None:
+    rows.select(*RUN_HISTORY.fieldNames()).coalesce(1).write.mode("append").parquet(path)
 
 
 def _history_row(spark, run_id, run_dir, started, finished, as_of, status, trigger, error=None) -> DataFrame:
@@ -82,7 +99,7 @@ def publish_snapshot(
     run_id = new_run_id(started)
     run_dir = snapshot.run_dir(run_id)
     name = f"run_{run_id}"
-    snapshot.append_history(_history_row(spark, run_id, name, started, None, run.as_of, "running", trigger))
+    snapshot.append_start(_history_row(spark, run_id, name, started, None, run.as_of, "running", trigger))
     try:
         for table, rows in (also or {}).items():
             writer(rows, f"{run_dir}/{table}", "json", "errorifexists")

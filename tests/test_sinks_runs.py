@@ -73,6 +73,8 @@ def test_publish_then_latest(spark, run):
     assert first.status == second.status == "completed"
     latest = runs.latest_snapshot(snap.history(spark)).first()
     assert latest.run_id == max(first.run_id, second.run_id)
+    stored = spark.read.parquet(snap.history_path)
+    assert sorted((r.run_id, r.status) for r in stored.collect()) == sorted((r.run_id, "completed") for r in (first, second))
     first_profiles = spark.read.parquet(f"{snap.root}/{first.run_dir}/company_profiles/parquet")
     assert _rows(first_profiles, PROFILE_COLUMNS) == _rows(run.profiles, PROFILE_COLUMNS)
     summary = spark.read.json(f"{snap.root}/{first.run_dir}/ingest_summary").first()
@@ -94,9 +96,21 @@ def test_failed_write_never_becomes_latest(spark, run):
         runs.publish_snapshot(run, snap, writer=flaky)
     history = snap.history(spark)
     assert history.where("status = 'failed'").count() == 1
+    assert spark.read.parquet(snap.history_path).count() == 2
     assert runs.latest_snapshot(history).first().run_id == good.run_id
 
 
+def test_killed_run_is_found_by_its_start(spark, run):
+    snap = runs.Snapshot(new_work_dir(spark, "snap_killed"))
+
+    def killed(*_):
+        raise KeyboardInterrupt  # leaves no outcome, as a killed process would
+
+    with pytest.raises(KeyboardInterrupt):
+        runs.publish_snapshot(run, snap, writer=killed)
+    assert runs.interrupted_runs(snap.history(spark)).count() == 1
+
+
 def test_restart_replaces_interrupted_run(spark, run):
     snap = runs.Snapshot(new_work_dir(spark, "snap_restart"))
     from datetime import datetime
