@@ -9,8 +9,6 @@ model's size fixed (categories x features) whatever the vocabulary.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
@@ -19,8 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import clean_optional_text
 from riskloom.plans.pipeline import RiskRun
-
-log = logging.getLogger(__name__)
+from riskloom.session import write_side_output
 
 NUM_FEATURES = 1 << 18
 
@@ -87,8 +84,8 @@ def category_from_description(validated: DataFrame, rejected: DataFrame) -> tupl
 
 
 def category_from_description_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposals; the model's accuracy goes to the side output ``category_model_accuracy``."""
     run = RiskRun.from_tables(spark, tables_dir)
     proposals, accuracy = category_from_description(run.validated, run.rejected)
-    row = accuracy.collect()[0]
-    log.info("category model accuracy %.4f on %d evaluation rows", row["accuracy"] or 0.0, row["rows"])
+    write_side_output(accuracy, "category_model_accuracy")
     return proposals

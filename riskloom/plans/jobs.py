@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import aliases, cleaning, history, outlook, reports, resolution, scoring, withdrawal
 from riskloom.plans.pipeline import RiskRun
-from riskloom.session import load_table
+from riskloom.session import load_table, write_side_output
 from riskloom.sources import csv_drops, exports, feed
 from riskloom.sources.union import fallback_event_union, raw_event_union
 
@@ -45,6 +45,8 @@ def feed_pull_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of readable export files; the others go to the side output ``broken_exports``."""
+    write_side_output(broken_exports(spark, tables_dir), "broken_exports")
     recs = exports.feed_export_records(load_table(spark, tables_dir, "feed_exports"))
     return recs.select(*exports.EXPORT_RECORD_COLUMNS)
 

@@ -51,6 +51,16 @@ def store_table(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_side_output(df: DataFrame, name: str) -> str:
+    """Write what a job sets aside as ``<name>-<id>`` in the shared folder, and return the path.
+
+    The table is for people to look at later, so ``release_stored`` keeps it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def release_stored(spark: SparkSession) -> int:
     """Delete the tables ``store_table`` wrote in this application; returns
     how many. Frames that read them cannot be used afterwards."""

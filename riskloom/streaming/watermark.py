@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.typed import utc_date, utc_day_number
 from riskloom.plans.pipeline import RiskRun
+from riskloom.session import store_table, write_side_output
 from riskloom.sources.ordering import with_dense_order
 
 
@@ -43,14 +44,14 @@ def classify_lateness(events: DataFrame, allowance_seconds: int = 3 * 86400) ->
 
 def daily_category_counts(events: DataFrame, allowance_seconds: int = 3 * 86400) -> tuple[DataFrame, DataFrame]:
     """(counts per day and category, late events with their day and category)."""
-    classified = classify_lateness(events, allowance_seconds)
+    fields = ["origin", "batch", "page", "pos", "arrived_at", "published_at", "day", "category", "watermark"]
+    classified = store_table(classify_lateness(events, allowance_seconds).select(*fields, "late"), "lateness")
     counts = classified.where(~F.col("late")).groupBy("day", "category").agg(F.count(F.lit(1)).alias("events"))
-    late = classified.where(F.col("late")).select(
-        "origin", "batch", "page", "pos", "arrived_at", "published_at", "day", "category", "watermark"
-    )
-    return counts, late
+    return counts, classified.where(F.col("late")).select(*fields)
 
 
 def daily_category_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, _ = daily_category_counts(RiskRun.from_tables(spark, tables_dir).validated)
+    """Counts per day and category; late events go to the side output ``late_events``."""
+    counts, late = daily_category_counts(RiskRun.from_tables(spark, tables_dir).validated)
+    write_side_output(late, "late_events")
     return counts
