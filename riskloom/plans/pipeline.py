@@ -7,7 +7,7 @@ plan once.
 
 Two tables are materialised as reliable checkpoints in the shared
 checkpoint folder because several outputs read them: the checked records,
-which hold every cleaned field and the reject code (valid records and
+which hold every cleaned field, the reject code and the texts of rejects (valid records and
 rejects are two filters of them, and without materialising Catalyst would
 copy the cleaning expressions into each filter), and the incident
 survivors, which scores, profiles, counts and reports all read. Checkpoint
@@ -68,7 +68,7 @@ class RiskRun:
     @cached_property
     def checked(self) -> DataFrame:
         if self.shared.checked is None:
-            self.shared.checked = store_table(cleaning.checked_records(self.raw))
+            self.shared.checked = store_table(cleaning.without_accepted_text(cleaning.checked_records(self.raw)))
         return self.shared.checked
 
     @cached_property

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.schemas import RAW_UNION_COLUMNS, RECORD_FIELDS
-from riskloom.sources.csv_drops import csv_drop_records
+from riskloom.sources.csv_drops import CSV_RECORD_COLUMNS, csv_drop_files
 from riskloom.sources.exports import parsed_exports
 from riskloom.sources.feed import feed_records_of, loaded_pages
 from riskloom.sources.ordering import with_prefix_sum
@@ -67,21 +67,24 @@ def _csv_rows(csv_rows: DataFrame, before: F.Column) -> DataFrame:
     """CSV drop records numbered after ``before`` records, by (file_name, row_no).
 
     A file whose row numbers are contiguous ranks a row by its number; only
-    files with gaps rank their rows with a per-file window.
+    files with gaps rank their rows with a per-file window. Likewise only the
+    rows of files that were delivered again are compared with each other, so
+    the rows of all other files are never shuffled.
     """
-    records = csv_drop_records(csv_rows)
-    files = records.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
-    )
-    files = with_prefix_sum(files, ["file_name"], "n", "file_offset").withColumn(
+    files = with_prefix_sum(csv_drop_files(csv_rows), ["file_name"], "n", "file_offset").withColumn(
         "contiguous", F.col("last_row") - F.col("first_row") + 1 == F.col("n")
     )
-    joined = records.join(files.select("file_name", "file_offset", "first_row", "contiguous"), "file_name")
-    contiguous = joined.where("contiguous").withColumn("rank", (F.col("row_no") - F.col("first_row") + 1).cast("long"))
-    gappy = joined.where("NOT contiguous").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("file_name").orderBy("row_no")).cast("long")
-    )
-    ranked = contiguous.unionByName(gappy)
+    placed = files.select("file_name", "file_offset", "first_row", "contiguous", "repeated")
+
+    def rows_of(chosen: str) -> DataFrame:
+        return csv_rows.select(*CSV_RECORD_COLUMNS).join(placed.where(chosen), "file_name")
+
+    by_number = (F.col("row_no") - F.col("first_row") + 1).cast("long")
+    by_window = F.row_number().over(Window.partitionBy("file_name").orderBy("row_no")).cast("long")
+    once = rows_of("contiguous AND NOT repeated").withColumn("rank", by_number)
+    again = rows_of("contiguous AND repeated").distinct().withColumn("rank", by_number)
+    gappy = rows_of("NOT contiguous").distinct().withColumn("rank", by_window)
+    ranked = once.unionByName(again).unionByName(gappy)
     return ranked.select(
         F.lit("csv").alias("origin"),
         F.col("file_name").alias("batch"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.resolution import completeness
 from riskloom.plans.pipeline import RiskRun
-from riskloom.session import new_work_dir
+from riskloom.session import new_work_dir, store_table
 
 STORE_COLUMNS = (
     "incident_key",
@@ -111,7 +111,7 @@ class IncidentStore:
         version = self._next_version()
         existing = self.current(touched).withColumn("b", _bucket(self.buckets))
         merged = best_per_key(existing.unionByName(rows).drop("b")).withColumn("b", _bucket(self.buckets))
-        merged.withColumn("v", F.lit(version)).write.mode("append").partitionBy("b", "v").parquet(self.root)
+        merged.withColumn("v", F.lit(version)).write.mode("append").option("compression", "zstd").partitionBy("b", "v").parquet(self.root)
 
 
 def deliveries(validated: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def merge_in_arrival_waves(store: IncidentStore, validated: DataFrame, waves: in
     Merging a group of consecutive deliveries at once gives the same table
     as merging them one at a time, because the merge rule is associative.
     """
-    arrivals = deliveries(validated).withColumn("t", F.unix_micros("delivered_at"))
+    # stored, so that its small size is known and the records needn't be shuffled to meet it
+    arrivals = store_table(deliveries(validated).withColumn("t", F.unix_micros("delivered_at")), "deliveries")
     cuts = [i / waves for i in range(1, waves)]
     bounds = arrivals.agg(F.percentile_approx("t", cuts, 10_000).alias("b")).first()["b"] or []
     wave = F.lit(0)
