@@ -4,7 +4,8 @@ JSON Lines keeps arrays as arrays; CSV flattens top categories into one
 '; '-joined field; Parquet stores timestamps as microsecond instants so
 readers can filter on them. Every format writes and reads timestamps with
 an explicit UTC offset and microseconds, so a round trip keeps the instant
-whatever the session time zone. Writes replace earlier contents; an empty
+whatever the session time zone. JSON and CSV files are gzip-compressed, since
+the text is several times the size of the data. Writes replace earlier contents; an empty
 table still leaves a readable dataset with its schema.
 """
 
@@ -48,9 +49,9 @@ def write_table(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
     """Write one table in one format, replacing (or refusing) earlier data."""
     writer = df.write.mode(mode)
     if fmt == "json":
-        writer.options(**_TEXT_OPTIONS).json(path)
+        writer.options(**_TEXT_OPTIONS, compression="gzip").json(path)
     elif fmt == "csv":
-        writer.options(**_CSV_OPTIONS).csv(path)
+        writer.options(**_CSV_OPTIONS, compression="gzip").csv(path)
     elif fmt == "parquet":
         spark = df.sparkSession
         key = "spark.sql.parquet.outputTimestampType"
