@@ -76,7 +76,8 @@ def with_outcome(validated: DataFrame, survivors: DataFrame) -> DataFrame:
 
 def incident_duplicates(validated: DataFrame, survivors: DataFrame, canonical: DataFrame) -> DataFrame:
     """Reports that lost to their incident's survivor."""
-    losers = with_outcome(validated, survivors).where(F.col("ingest_order") != F.col("survivor_order"))
+    # an incident with one report has no loser
+    losers = with_outcome(validated, survivors.where(F.col("group_size") > 1)).where(F.col("ingest_order") != F.col("survivor_order"))
     named = losers.drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")
     return named.select(
         "origin",
@@ -122,32 +123,29 @@ def cross_source_incidents(validated: DataFrame) -> DataFrame:
 
 def batch_quality_report(raw: DataFrame, rejected: DataFrame, validated: DataFrame, survivors: DataFrame) -> DataFrame:
     """Per (origin, batch): records, rejects, duplicates, survivors and
-    arrival span. Every raw record has exactly one of the three outcomes.
+    arrival span. Every raw record has exactly one of the three outcomes, so
+    a valid record that is no survivor is a duplicate.
 
     ``raw`` needs one row per raw record with origin, batch and arrived_at;
     the materialised checked records serve without reading the sources
     again."""
-    outcomes = with_outcome(validated, survivors).select(
-        "origin",
-        "batch",
-        (F.col("ingest_order") == F.col("survivor_order")).alias("survived"),
-    )
-    per_valid = outcomes.groupBy("origin", "batch").agg(
-        F.count_if("survived").alias("survivors"), F.count_if(~F.col("survived")).alias("duplicates")
-    )
+    per_valid = validated.groupBy("origin", "batch").agg(F.count(F.lit(1)).alias("valid"))
+    per_survivor = survivors.groupBy("origin", "batch").agg(F.count(F.lit(1)).alias("survivors"))
     per_reject = rejected.groupBy("origin", "batch").agg(F.count(F.lit(1)).alias("rejected"))
     per_raw = raw.groupBy("origin", "batch").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("arrived_at").alias("earliest_arrival"),
         F.max("arrived_at").alias("latest_arrival"),
     )
-    joined = per_raw.join(per_reject, ["origin", "batch"], "left").join(per_valid, ["origin", "batch"], "left")
+    joined = per_raw
+    for counts in (per_reject, per_valid, per_survivor):
+        joined = joined.join(counts, ["origin", "batch"], "left")
     return joined.select(
         "origin",
         "batch",
         "records",
         F.coalesce("rejected", F.lit(0)).alias("rejected"),
-        F.coalesce("duplicates", F.lit(0)).alias("duplicates"),
+        (F.coalesce("valid", F.lit(0)) - F.coalesce("survivors", F.lit(0))).alias("duplicates"),
         F.coalesce("survivors", F.lit(0)).alias("survivors"),
         "earliest_arrival",
         "latest_arrival",
