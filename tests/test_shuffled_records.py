@@ -1,5 +1,6 @@
 """Which records a run moves between tasks, and that repeated files still count once."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def test_rows_are_numbered_once_in_file_order(spark):
     assert [r["ingest_order"] for r in raw.orderBy("ingest_order").collect()] == list(range(1, 11))
 
 
+def test_pages_and_files_are_numbered_before_records_are_read(spark):
+    raw = raw_event_union(spark.createDataFrame([], FEED_PAGES_TABLE), _rows(spark))
+    plan = raw._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"sum\(n\S*\) windowspec", plan)
+
+
 def test_only_repeated_files_are_compared(spark):
     files = {r["file_name"]: (r["n"], r["repeated"]) for r in csv_drop_files(_rows(spark)).collect()}
     assert files == {"a": (3, False), "b": (2, True), "c": (3, False), "d": (2, True)}
