@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.schemas import SURVIVOR_COLUMNS
+from riskloom.session import store_table
 
 _SURVIVOR_FIELDS = [c for c in SURVIVOR_COLUMNS if c not in ("incident_key", "group_size")]
 
@@ -56,10 +57,38 @@ def survivor_choice(validated: DataFrame) -> DataFrame:
     return chosen.select("incident_key", *[F.col("s").getField(c).alias(c) for c in _SURVIVOR_FIELDS], "group_size")
 
 
-def incident_survivors(validated: DataFrame, canonical: DataFrame) -> DataFrame:
-    """One whole report per incident key with its company's display name."""
-    chosen = survivor_choice(validated).drop("company_name")
-    named = chosen.join(canonical.select("company_key", "company_name"), "company_key")
+def contested_records(validated: DataFrame) -> DataFrame:
+    """Which records may share their incident with others, as one bit each.
+
+    Each row has the bits of 64 consecutive ingest_orders (``word``). Only hashes
+    and numbers are shuffled for it. Keys with equal hashes only mark more
+    records than needed.
+    """
+    hashed = validated.select(F.xxhash64("incident_key").alias("hash"), "ingest_order")
+    several = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    bit = F.expr("shiftleft(1L, cast(ingest_order & 63 AS int))")
+    marked = hashed.join(several, "hash", "left_semi").select(F.expr("shiftright(ingest_order, 6)").alias("word"), bit.alias("bit"))
+    words = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return store_table(words.sortWithinPartitions("word"), "contested_records")
+
+
+def with_contest(validated: DataFrame, contested: DataFrame) -> DataFrame:
+    """Validated rows with whether they are marked in ``contested``."""
+    marked = validated.withColumn("word", F.expr("shiftright(ingest_order, 6)")).join(contested, "word", "left")
+    is_set = F.expr("coalesce(shiftright(bits, cast(ingest_order & 63 AS int)) & 1 = 1, ingest_order IS NULL)")
+    return marked.withColumn("contested", is_set).drop("word", "bits")
+
+
+def incident_survivors(validated: DataFrame, canonical: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+    """One whole report per incident key with its company's display name.
+
+    An incident's only report survives as it is; only the others are shuffled
+    to be compared. ``contested`` is the result of ``contested_records``.
+    """
+    known = with_contest(validated, contested_records(validated) if contested is None else contested)
+    alone = known.where("NOT contested").withColumn("group_size", F.lit(1).cast("long"))
+    chosen = survivor_choice(known.where("contested")).unionByName(alone.select("incident_key", *_SURVIVOR_FIELDS, "group_size"))
+    named = chosen.drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")
     return named.select(*SURVIVOR_COLUMNS)
 
 
@@ -74,8 +103,16 @@ def with_outcome(validated: DataFrame, survivors: DataFrame) -> DataFrame:
     return validated.join(survivor_orders(survivors), "incident_key")
 
 
-def incident_duplicates(validated: DataFrame, survivors: DataFrame, canonical: DataFrame) -> DataFrame:
-    """Reports that lost to their incident's survivor."""
+def incident_duplicates(
+    validated: DataFrame, survivors: DataFrame, canonical: DataFrame, contested: DataFrame | None = None
+) -> DataFrame:
+    """Reports that lost to their incident's survivor.
+
+    With ``contested``, the result of ``contested_records``, only reports that
+    may have lost are shuffled.
+    """
+    if contested is not None:
+        validated = with_contest(validated, contested).where("contested").drop("contested")
     # an incident with one report has no loser
     losers = with_outcome(validated, survivors.where(F.col("group_size") > 1)).where(F.col("ingest_order") != F.col("survivor_order"))
     named = losers.drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")

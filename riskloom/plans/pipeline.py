@@ -36,6 +36,7 @@ class _Shared:
 
     def __init__(self, checked: DataFrame | None = None):
         self.checked = checked
+        self.contested: DataFrame | None = None
         self.survivors: DataFrame | None = None
 
 
@@ -83,16 +84,22 @@ class RiskRun:
     def canonical(self) -> DataFrame:
         return resolution.canonical_company_names(self.validated)
 
+    @cached_property
+    def contested(self) -> DataFrame:
+        if self.shared.contested is None:
+            self.shared.contested = resolution.contested_records(self.validated)
+        return self.shared.contested
+
     @cached_property
     def survivors(self) -> DataFrame:
         if self.shared.survivors is None:
-            survivors = resolution.incident_survivors(self.validated, self.canonical)
+            survivors = resolution.incident_survivors(self.validated, self.canonical, self.contested)
             self.shared.survivors = store_table(survivors)
         return self.shared.survivors
 
     @cached_property
     def duplicates(self) -> DataFrame:
-        return resolution.incident_duplicates(self.validated, self.survivors, self.canonical)
+        return resolution.incident_duplicates(self.validated, self.survivors, self.canonical, self.contested)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import checked_records, rejected_from_checked, validated_from_checked, without_accepted_text
+from riskloom.operators.resolution import contested_records, with_contest
 from riskloom.schemas import CSV_ROWS_TABLE, FEED_PAGES_TABLE
 from riskloom.sources.csv_drops import csv_drop_files
 from riskloom.sources.union import raw_event_union
@@ -49,3 +50,11 @@ def test_stored_records_keep_texts_of_rejects_only(spark):
     for part in (validated_from_checked, rejected_from_checked):
         assert part(slim).count() > 0
         assert sorted(map(str, part(slim).collect())) == sorted(map(str, part(checked).collect()))
+
+
+def test_only_reports_that_share_an_incident_are_compared(spark):
+    # made-up reports: three of one incident on both sides of a 64-record word, two alone
+    rows = [(1, "k"), (63, "alone"), (64, "k"), (127, "other"), (128, "k")]
+    reports = spark.createDataFrame(rows, "ingest_order long, incident_key string")
+    marked = with_contest(reports, contested_records(reports)).where("contested")
+    assert sorted(r["ingest_order"] for r in marked.collect()) == [1, 64, 128]
