@@ -57,39 +57,54 @@ def survivor_choice(validated: DataFrame) -> DataFrame:
     return chosen.select("incident_key", *[F.col("s").getField(c).alias(c) for c in _SURVIVOR_FIELDS], "group_size")
 
 
+def _marks(records: DataFrame, name: str) -> DataFrame:
+    """One bit per record: each row has the bits of 64 consecutive ingest_orders (``word``)."""
+    bit = F.expr("shiftleft(1L, cast(ingest_order & 63 AS int))")
+    words = records.select(F.expr("shiftright(ingest_order, 6)").alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return store_table(words.sortWithinPartitions("word"), name)
+
+
+def with_mark(records: DataFrame, marks: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether the record is marked."""
+    found = records.withColumn("word", F.expr("shiftright(ingest_order, 6)")).join(marks, "word", "left")
+    is_set = F.expr("coalesce(shiftright(bits, cast(ingest_order & 63 AS int)) & 1 = 1, ingest_order IS NULL)")
+    return found.withColumn(name, is_set).drop("word", "bits")
+
+
 def contested_records(validated: DataFrame) -> DataFrame:
-    """Which records may share their incident with others, as one bit each.
+    """Marks of the records that may share their incident with others.
 
-    Each row has the bits of 64 consecutive ingest_orders (``word``). Only hashes
-    and numbers are shuffled for it. Keys with equal hashes only mark more
-    records than needed.
+    Only hashes and numbers are shuffled for it. Keys with equal hashes only
+    mark more records than needed.
     """
     hashed = validated.select(F.xxhash64("incident_key").alias("hash"), "ingest_order")
     several = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    bit = F.expr("shiftleft(1L, cast(ingest_order & 63 AS int))")
-    marked = hashed.join(several, "hash", "left_semi").select(F.expr("shiftright(ingest_order, 6)").alias("word"), bit.alias("bit"))
-    words = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    return store_table(words.sortWithinPartitions("word"), "contested_records")
+    return _marks(hashed.join(several, "hash", "left_semi"), "contested_records")
 
 
-def with_contest(validated: DataFrame, contested: DataFrame) -> DataFrame:
-    """Validated rows with whether they are marked in ``contested``."""
-    marked = validated.withColumn("word", F.expr("shiftright(ingest_order, 6)")).join(contested, "word", "left")
-    is_set = F.expr("coalesce(shiftright(bits, cast(ingest_order & 63 AS int)) & 1 = 1, ingest_order IS NULL)")
-    return marked.withColumn("contested", is_set).drop("word", "bits")
+def renamed_records(validated: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Marks of the records that may spell their company otherwise than its display name."""
+    shown = canonical.select("company_key", F.col("company_name").alias("shown"))
+    spellings = validated.select("company_key", "company_name").distinct().join(shown, "company_key", "left")
+    spelling = F.xxhash64("company_key", "company_name").alias("hash")
+    others = spellings.where(~F.col("company_name").eqNullSafe(F.col("shown"))).select(spelling).distinct()
+    return _marks(validated.select(spelling, "ingest_order").join(others, "hash", "left_semi"), "renamed_records")
 
 
 def incident_survivors(validated: DataFrame, canonical: DataFrame, contested: DataFrame | None = None) -> DataFrame:
     """One whole report per incident key with its company's display name.
 
     An incident's only report survives as it is; only the others are shuffled
-    to be compared. ``contested`` is the result of ``contested_records``.
+    to be compared. Likewise only reports with another spelling than the
+    display name are shuffled to get it. ``contested`` is the result of
+    ``contested_records``.
     """
-    known = with_contest(validated, contested_records(validated) if contested is None else contested)
+    known = with_mark(validated, contested_records(validated) if contested is None else contested, "contested")
     alone = known.where("NOT contested").withColumn("group_size", F.lit(1).cast("long"))
     chosen = survivor_choice(known.where("contested")).unionByName(alone.select("incident_key", *_SURVIVOR_FIELDS, "group_size"))
-    named = chosen.drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")
-    return named.select(*SURVIVOR_COLUMNS)
+    spelled = with_mark(chosen, renamed_records(validated, canonical), "renamed")
+    named = spelled.where("renamed").drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")
+    return named.select(*SURVIVOR_COLUMNS).unionByName(spelled.where("NOT renamed").select(*SURVIVOR_COLUMNS))
 
 
 def survivor_orders(survivors: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ def incident_duplicates(
     may have lost are shuffled.
     """
     if contested is not None:
-        validated = with_contest(validated, contested).where("contested").drop("contested")
+        validated = with_mark(validated, contested, "contested").where("contested").drop("contested")
     # an incident with one report has no loser
     losers = with_outcome(validated, survivors.where(F.col("group_size") > 1)).where(F.col("ingest_order") != F.col("survivor_order"))
     named = losers.drop("company_name").join(canonical.select("company_key", "company_name"), "company_key")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import checked_records, rejected_from_checked, validated_from_checked, without_accepted_text
-from riskloom.operators.resolution import contested_records, with_contest
+from riskloom.operators.resolution import canonical_company_names, contested_records, renamed_records, with_mark
 from riskloom.schemas import CSV_ROWS_TABLE, FEED_PAGES_TABLE
 from riskloom.sources.csv_drops import csv_drop_files
 from riskloom.sources.union import raw_event_union
@@ -56,5 +56,13 @@ def test_only_reports_that_share_an_incident_are_compared(spark):
     # made-up reports: three of one incident on both sides of a 64-record word, two alone
     rows = [(1, "k"), (63, "alone"), (64, "k"), (127, "other"), (128, "k")]
     reports = spark.createDataFrame(rows, "ingest_order long, incident_key string")
-    marked = with_contest(reports, contested_records(reports)).where("contested")
+    marked = with_mark(reports, contested_records(reports), "contested").where("contested")
     assert sorted(r["ingest_order"] for r in marked.collect()) == [1, 64, 128]
+
+
+def test_only_reports_with_another_spelling_are_renamed(spark):
+    # made-up spellings of two companies
+    rows = [(1, "acme", "Acme"), (2, "acme", "ACME"), (3, "acme", "Acme"), (4, "foo", "Foo")]
+    reports = spark.createDataFrame(rows, "ingest_order long, company_key string, company_name string")
+    marked = with_mark(reports, renamed_records(reports, canonical_company_names(reports)), "renamed").where("renamed")
+    assert [r["ingest_order"] for r in marked.collect()] == [2]
