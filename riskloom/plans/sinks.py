@@ -58,7 +58,7 @@ def write_table(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
         previous = spark.conf.get(key, None)
         spark.conf.set(key, "TIMESTAMP_MICROS")
         try:
-            writer.parquet(path)
+            writer.option("compression", "zstd").parquet(path)
         finally:
             if previous is None:
                 spark.conf.unset(key)
