@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from riskloom.schemas import SURVIVOR_COLUMNS
 from riskloom.session import store_table
 
+#: Rows of marks that are sent to all tasks: 134 MB, for a billion records.
+MOST_STRETCHES = 262_144
+
 _SURVIVOR_FIELDS = [c for c in SURVIVOR_COLUMNS if c not in ("incident_key", "group_size")]
 
 
@@ -58,17 +61,27 @@ def survivor_choice(validated: DataFrame) -> DataFrame:
 
 
 def _marks(records: DataFrame, name: str) -> DataFrame:
-    """One bit per record: each row has the bits of 64 consecutive ingest_orders (``word``)."""
+    """One bit per record: each row has the bits of 4,096 consecutive ingest_orders (``stretch``).
+
+    The table is sent to all tasks, so that no record is shuffled to learn its
+    mark. Only above ``MOST_STRETCHES`` does Spark choose how to join it.
+    """
     bit = F.expr("shiftleft(1L, cast(ingest_order & 63 AS int))")
-    words = records.select(F.expr("shiftright(ingest_order, 6)").alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    return store_table(words.sortWithinPartitions("word"), name)
+    numbered = records.where(F.col("ingest_order").isNotNull())
+    words = numbered.select(F.expr("shiftright(ingest_order, 6)").alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    slot = F.expr("cast(word & 63 AS int)").alias("slot")
+    found = words.groupBy(F.expr("shiftright(word, 6)").alias("stretch")).agg(F.map_from_entries(F.collect_list(F.struct(slot, "bits"))).alias("found"))
+    all_bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0).cast("long")))
+    marks = store_table(found.select("stretch", all_bits.alias("bits")), name)
+    return F.broadcast(marks) if marks.count() <= MOST_STRETCHES else marks
 
 
 def with_mark(records: DataFrame, marks: DataFrame, name: str) -> DataFrame:
     """Add ``name``: whether the record is marked."""
-    found = records.withColumn("word", F.expr("shiftright(ingest_order, 6)")).join(marks, "word", "left")
-    is_set = F.expr("coalesce(shiftright(bits, cast(ingest_order & 63 AS int)) & 1 = 1, ingest_order IS NULL)")
-    return found.withColumn(name, is_set).drop("word", "bits")
+    found = records.withColumn("stretch", F.expr("shiftright(ingest_order, 12)")).join(marks, "stretch", "left")
+    word = "bits[cast(shiftright(ingest_order, 6) & 63 AS int)]"
+    is_set = F.expr(f"coalesce(shiftright({word}, cast(ingest_order & 63 AS int)) & 1 = 1, ingest_order IS NULL)")
+    return found.withColumn(name, is_set).drop("stretch", "bits")
 
 
 def contested_records(validated: DataFrame) -> DataFrame:

@@ -60,6 +60,21 @@ def test_only_reports_that_share_an_incident_are_compared(spark):
     assert sorted(r["ingest_order"] for r in marked.collect()) == [1, 64, 128]
 
 
+def test_marked_reports_are_found_without_a_shuffle(spark):
+    # made-up reports, two of one incident at both ends of a stretch
+    rows = [(0, "k"), (4095, "k"), (4096, "alone"), (9000, "other"), (None, "k")]
+    reports = spark.createDataFrame(rows, "ingest_order long, incident_key string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")  # as if the table of marks were large
+    try:
+        marked = with_mark(reports, contested_records(reports), "contested")
+        assert {r["ingest_order"]: r["contested"] for r in marked.collect()} == {0: True, 4095: True, 4096: False, 9000: False, None: True}
+        assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_only_reports_with_another_spelling_are_renamed(spark):
     # made-up spellings of two companies
     rows = [(1, "acme", "Acme"), (2, "acme", "ACME"), (3, "acme", "Acme"), (4, "foo", "Foo")]
