@@ -129,3 +129,15 @@ def test_title_case_matches_python_rule(spark, value):
     from tests.brute_force import title
 
     assert _apply(spark, text.title_case, [value]) == [title(value)]
+
+
+@pytest.mark.parametrize("value", ["a b", "a  b", "a\tb", "a  b", " a\x1fb \n", "　", "a \n b c", ""])
+def test_squish_leaves_single_spaces_only(spark, value):
+    row = spark.range(1).select(text.squish(F.lit(value)).alias("v")).first()
+    assert row["v"] == " ".join(value.split())
+
+
+def test_text_that_starts_like_a_null_token_is_kept(spark):
+    values = ["None", "n/a", "none of these", "Nulls", "N/A."]
+    row = spark.range(1).select(*[text.null_unless_text(F.lit(v)).alias(str(i)) for i, v in enumerate(values)]).first()
+    assert list(row) == [None, None, *values[2:]]
