@@ -33,7 +33,9 @@ TRAINING_CHARS = 20_000
 ROUNDS = 4
 #: Longer letter runs are scored in parts of this many letters.
 LONGEST_WORD = 24
-_CACHE_WORDS = 500_000
+#: Scores of at most this many units are kept for later texts, and about this much text is scored at once.
+_CACHE_WORDS = 150_000
+_BLOCK_CHARS = 500_000
 _LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _START = 0x2581  # the vocabulary's mark for the start of a word
@@ -141,6 +143,18 @@ class LanguageModel:
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
         """Per text: its letter runs, then its log probability in each language."""
+        parts = [np.zeros((0, len(self.languages) + 1))]
+        at = 0
+        while at < len(texts):  # a block holds a bounded amount of text, or one document
+            upto, size = at, 0
+            while upto < len(texts) and (upto == at or size + len(texts[upto]) < _BLOCK_CHARS):
+                size += len(texts[upto])
+                upto += 1
+            parts.append(self._block_scores(texts[at:upto]))
+            at = upto
+        return np.concatenate(parts)
+
+    def _block_scores(self, texts: list[str]) -> np.ndarray:
         totals = np.zeros((len(texts), len(self.languages) + 1))
         known = self._known
         split = [text.split() for text in texts]
@@ -165,26 +179,17 @@ class LanguageModel:
         if not self.languages:
             return pd.DataFrame({"language": UNKNOWN, "score": 0.0, "known": True}, index=range(len(texts)))
         languages, scores, known = [], [], []
-        texts = texts.fillna("").tolist()
-        at = 0
-        while at < len(texts):  # a block holds a bounded amount of text, or one document
-            upto, size = at, 0
-            while upto < len(texts) and (upto == at or size + len(texts[upto]) < 2_000_000):
-                size += len(texts[upto])
-                upto += 1
-            totals = self.text_scores(texts[at:upto])
-            for runs, *own in totals:
-                if not runs:
-                    languages.append(UNKNOWN)
-                    scores.append(0.0)
-                    known.append(False)
-                    continue
-                own = np.array(own)
-                shares = np.exp(own - own.max())
-                languages.append(self.languages[int(own.argmax())])
-                scores.append(float(1 / shares.sum()))
-                known.append(bool(own.max() / runs >= self._level(int(own.argmax()), runs)))
-            at = upto
+        for runs, *own in self.text_scores(texts.fillna("").tolist()):
+            if not runs:
+                languages.append(UNKNOWN)
+                scores.append(0.0)
+                known.append(False)
+                continue
+            own = np.array(own)
+            shares = np.exp(own - own.max())
+            languages.append(self.languages[int(own.argmax())])
+            scores.append(float(1 / shares.sum()))
+            known.append(bool(own.max() / runs >= self._level(int(own.argmax()), runs)))
         return pd.DataFrame({"language": languages, "score": scores, "known": known})
 
     def _level(self, language: int, runs: float) -> float:

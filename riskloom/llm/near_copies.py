@@ -117,6 +117,11 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return slim.mapInPandas(sketch, "doc_id long, content binary, size long, keys array<long>, parity array<long>")
 
 
+def _near_size() -> Column:
+    """Whether the sizes of a text and a pivot allow them to be similar enough."""
+    return F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")
+
+
 def _worth_comparing() -> Column:
     """Whether a text and a pivot can be similar enough, by their sizes and parity bitmaps.
 
@@ -129,9 +134,19 @@ def _worth_comparing() -> Column:
         return reduce(Column.__add__, bits)
 
     most = (F.col("size") + F.col("pivot_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-    near_size = F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")
     # a quarter of the bitmap rules out most pairs
-    return near_size & (differing(PARITY_WORDS // 4) <= most) & (differing(PARITY_WORDS) <= most)
+    return _near_size() & (differing(PARITY_WORDS // 4) <= most) & (differing(PARITY_WORDS) <= most)
+
+
+def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose parity bitmaps allow them to be similar enough.
+
+    A bitmap is much larger than a sketch, so it is read once for each text of a
+    pair and not moved with every sketch that the text has.
+    """
+    own = texts.select(F.col("node").alias("a"), "size", "parity")
+    other = texts.select(F.col("node").alias("b"), F.col("size").alias("pivot_size"), F.col("parity").alias("pivot_parity"))
+    return pairs.join(own, "a").join(other, "b").where(_worth_comparing()).select("a", "b")
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
@@ -140,42 +155,42 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     shared = store_table(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1"), "sketch_sizes")
     live = store_table(keyed.join(shared, "key"), "sketches")
     central = live.groupBy("node").agg(F.sum("sharing").alias("central"))
-    described = texts.select("node", "copies", "size", "parity").join(central, "node")
+    described = texts.select("node", "copies", "size").join(central, "node")
     return store_table(live.drop("sharing").join(described, "node"), "ranked_sketches")
 
 
-def _candidates(ranked: DataFrame) -> DataFrame:
+def _candidates(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (node, pivot) of distinct texts worth comparing."""
-    own = [F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("parity").alias("pivot_parity")]
+    own = [F.col("node").alias("pivot"), F.col("size").alias("pivot_size")]
     pivots = ranked.groupBy("key").agg(
         F.max(F.struct("central", -F.col("node"), *own)).alias("most_central"),
         F.max(F.struct("copies", -F.col("node"), *own)).alias("most_copied"),
         F.min(F.struct(*own)).alias("first"),
     )
-    columns = ["pivot", "pivot_size", "pivot_parity"]
+    columns = ["pivot", "pivot_size"]
     chosen = pivots.select("key", F.explode(F.array_distinct(F.array(*[F.struct(*[F.col(f"{p}.{c}") for c in columns]) for p in ("most_central", "most_copied", "first")]))).alias("p"))
     stored = store_table(chosen.select("key", "p.*"), "pivots")
-    pairs = ranked.join(stored, "key").where((F.col("node") != F.col("pivot")) & _worth_comparing())
-    return pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
+    pairs = ranked.join(stored, "key").where((F.col("node") != F.col("pivot")) & _near_size())
+    return _agreeing(pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct(), texts)
 
 
 def _in_components(ranked: DataFrame, components: DataFrame) -> DataFrame:
-    members = ranked.select("key", "node", "size", "parity").join(components, "node", "left")
+    members = ranked.select("key", "node", "size").join(components, "node", "left")
     return members.withColumn("component", F.coalesce("component", "node"))
 
 
-def _drawn_candidates(ranked: DataFrame, components: DataFrame, number: int) -> DataFrame:
+def _drawn_candidates(ranked: DataFrame, texts: DataFrame, components: DataFrame, number: int) -> DataFrame:
     """Pairs worth comparing of texts in different components, one of each drawn as pivot of a sketch they share."""
     members = store_table(_in_components(ranked, components), "sketch_members")
-    own = F.struct(*[F.col(c).alias(f"pivot_{c}") for c in ("node", "size", "parity", "component")])
+    own = F.struct(*[F.col(c).alias(f"pivot_{c}") for c in ("node", "size", "component")])
     draws = [F.min_by(own, F.xxhash64("node", F.lit(3 * number + i))) for i in range(3)]
     spread = members.groupBy("key").agg(F.array(*draws).alias("pivots"), (F.min("component") < F.max("component")).alias("several"))
     pivots = store_table(spread.where("several").select("key", F.inline(F.array_distinct("pivots"))), "pivots")
-    pairs = members.join(pivots, "key").where((F.col("component") != F.col("pivot_component")) & _worth_comparing())
-    return pairs.select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct()
+    pairs = members.join(pivots, "key").where((F.col("component") != F.col("pivot_component")) & _near_size())
+    return _agreeing(pairs.select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct(), texts)
 
 
-def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
+def _still_apart(ranked: DataFrame, texts: DataFrame, components: DataFrame, compared: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
     """Pairs worth comparing that share a sketch, lie in different components and aren't in ``compared``.
 
     In each sketch, texts outside its largest component meet all others. Both
@@ -185,7 +200,7 @@ def _still_apart(ranked: DataFrame, components: DataFrame, compared: DataFrame,
     parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total")).where(F.col("total") > F.col("main.n"))
     blocks = [F.ceil(n / block).cast("int").alias(name) for n, name in ((F.col("total") - F.col("main.n"), "few"), (F.col("total"), "many"))]
-    live = members.join(keys.select("key", F.col("main.component").alias("main"), *blocks), "key")
+    live = members.join(keys.select("key", F.col("main.component").alias("main"), *blocks), "key").join(texts.select("node", "parity"), "node")
 
     def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("node"), F.col(own_count)).cast("int").alias(own)
@@ -236,12 +251,12 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = rows.groupBy("content").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), first)
     texts = store_table(texts.select("content", "node", "copies", "first.*"), "distinct_texts")
     ranked = _shared_sketches(texts)
-    pairs = store_table(_candidates(ranked), "candidates")
+    pairs = store_table(_candidates(ranked, texts), "candidates")
     links = store_table(_verified(pairs, docs), "links")
     components = connected_components(links)
     for number in range(PIVOT_ROUNDS + 1):
         last = number == PIVOT_ROUNDS
-        found = _still_apart(ranked, components, pairs) if last else _drawn_candidates(ranked, components, number).join(pairs, ["a", "b"], "left_anti")
+        found = _still_apart(ranked, texts, components, pairs) if last else _drawn_candidates(ranked, texts, components, number).join(pairs, ["a", "b"], "left_anti")
         found = store_table(found, "candidates")
         if found.isEmpty():
             continue

@@ -241,6 +241,29 @@ def test_languages_are_learned_from_long_texts_and_words(spark):
     assert model.predict(pd.Series(["blosk zerp grint", "vuhoqi vuhoqi"]))["language"].tolist() == ["yy", "zz"]
 
 
+def test_languages_score_a_bounded_amount_of_text_at_once(monkeypatch):
+    """The model is made up: every piece is as likely in both languages."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    chances = np.full((language._pieces(path).count + 2, 2), 1e-3)
+    texts = [_prose(i, 20) for i in range(30)] + ["", _prose(99, 400)]
+    whole = language.LanguageModel(["xx", "yy"], chances, path).text_scores(texts)
+    model, sizes = language.LanguageModel(["xx", "yy"], chances, path), []
+    scored = model._block_scores
+    monkeypatch.setattr(language, "_BLOCK_CHARS", 1_000)
+    monkeypatch.setattr(model, "_block_scores", lambda block: sizes.append([len(t) for t in block]) or scored(block))
+    assert (model.text_scores(texts) == whole).all()
+    assert sum(map(len, sizes)) == len(texts) and all(sum(s) < 1_000 or len(s) == 1 for s in sizes)
+
+
+def test_sketches_carry_no_bitmaps(spark):
+    """A bitmap is stored once for each text, however many sketches the text shares."""
+    rows = [(i, i, 1, 30, [1, 2, 3], [0] * near_copies.PARITY_WORDS) for i in range(4)]
+    texts = spark.createDataFrame(rows, "content long, node long, copies long, size long, keys array<long>, parity array<long>")
+    ranked = near_copies._shared_sketches(texts)
+    assert ranked.count() == 12 and "parity" not in ranked.columns
+    assert near_copies._candidates(ranked, texts).count() == 3
+
+
 def test_likeness_counts_every_signature():
     """The texts differ only in signatures that the short form leaves out."""
     one = np.arange(1, 1001, dtype=np.uint64)
@@ -255,7 +278,7 @@ def test_texts_still_apart_meet_in_their_sketches(spark):
     components = spark.createDataFrame([(i, 1) for i in range(1, 5)], "node long, component long")
     compared = spark.createDataFrame([(i, 1) for i in range(2, 8)], "a long, b long")
     for block in (2, 100):
-        found = near_copies._still_apart(ranked, components, compared, block).collect()
+        found = near_copies._still_apart(ranked.drop("parity"), ranked.select("node", "parity"), components, compared, block).collect()
         assert sorted((r["a"], r["b"]) for r in found) == [(5, 2), (5, 3), (5, 4), (6, 2), (6, 3), (6, 4), (6, 5)]
 
 
